@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgrid.operators import distribution, filters, summary, temporal
+from airgrid.operators import density, distribution, filters, pca, spectral, summary, temporal
 from airgrid.sources.tables import read_readings, read_table
 
 
@@ -142,3 +142,75 @@ def worst_station(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_station_tail_statistics(spark: SparkSession, root: str) -> DataFrame:
     return distribution.worst_station_tail_statistics(_readings(spark, root))
+
+
+def density_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return density.density_histogram(_readings(spark, root))
+
+
+def positive_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return density.positive_histogram(_readings(spark, root))
+
+
+def tail_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return density.tail_histogram(_readings(spark, root))
+
+
+def kde_curve(spark: SparkSession, root: str) -> DataFrame:
+    return density.kde_curve(_readings(spark, root))
+
+
+def kde_modes(spark: SparkSession, root: str) -> DataFrame:
+    return density.kde_modes(density.kde_curve(_readings(spark, root)))
+
+
+def power_spectrum(spark: SparkSession, root: str) -> DataFrame:
+    return spectral.power_spectrum(_readings(spark, root))
+
+
+def spectral_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return spectral.network_peaks(_readings(spark, root)).select("k", "period_hours", "power")
+
+
+def top_periods(spark: SparkSession, root: str) -> DataFrame:
+    return spectral.network_top_periods(_readings(spark, root))
+
+
+def cycle_flags(spark: SparkSession, root: str) -> DataFrame:
+    return spectral.network_cycle_flags(_readings(spark, root))
+
+
+def station_cycle_flags(spark: SparkSession, root: str) -> DataFrame:
+    return spectral.station_cycle_flags(_readings(spark, root))
+
+
+def station_means(spark: SparkSession, root: str) -> DataFrame:
+    return pca.station_means(_readings(spark, root))
+
+
+def impute_means(spark: SparkSession, root: str) -> DataFrame:
+    return pca.impute_means(pca.station_means(_readings(spark, root)))
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    return pca.standardize(pca.impute_means(pca.station_means(_readings(spark, root))))
+
+
+def pca_scores(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_analysis(_readings(spark, root)).scores
+
+
+def pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_analysis(_readings(spark, root)).loadings
+
+
+def pca_variance(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_analysis(_readings(spark, root)).variance
+
+
+def biplot_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_analysis(_readings(spark, root)).biplot
+
+
+def top_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_analysis(_readings(spark, root)).top
