@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
@@ -50,6 +49,13 @@ def spark_frame(sdf) -> pd.DataFrame:
     return sdf.toPandas()
 
 
+def _missing(x) -> bool:
+    try:
+        return bool(pd.isna(x))
+    except (TypeError, ValueError):
+        return False
+
+
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9,
                         abs_tol: float = 1e-9, keys: list[str] | None = None) -> None:
     """Same columns and the same multiset of rows, numbers within tolerance."""
@@ -70,8 +76,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9
             assert len(bad) == 0, f"column {c}: {len(bad)} rows differ, e.g. {a[bad[:3]]} vs {b[bad[:3]]}"
         else:
             for i, (x, y) in enumerate(zip(a, b)):
-                xn = x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT
-                yn = y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NaT
+                xn = _missing(x)
+                yn = _missing(y)
                 if xn and yn:
                     continue
                 assert x == y, f"column {c} row {i}: {x!r} != {y!r}"
