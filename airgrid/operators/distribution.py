@@ -43,9 +43,9 @@ def _tail_sql(source: str) -> str:
 SELECT station_id, count(*) AS count, avg(pm25) AS mean, quantile_cont(pm25, 0.5) AS median,
        stddev_pop(pm25) AS std, quantile_cont(pm25, 0.95) AS p95,
        quantile_cont(pm25, 0.99) AS p99, quantile_cont(pm25, 0.999) AS p99_9, max(pm25) AS max,
-       100.0 * count_if(pm25 > 35) / count(*) AS violations_pct,
-       100.0 * count_if(pm25 > 200) / count(*) AS extreme_pct,
-       count_if(pm25 > 200) AS extreme_count
+       100.0 * count(*) FILTER (WHERE pm25 > 35) / count(*) AS violations_pct,
+       100.0 * count(*) FILTER (WHERE pm25 > 200) / count(*) AS extreme_pct,
+       count(*) FILTER (WHERE pm25 > 200) AS extreme_count
 FROM {source} GROUP BY station_id
 """
 
@@ -69,8 +69,8 @@ def station_kpis(readings: DataFrame, health: float = HEALTH_THRESHOLD,
 STATION_KPIS_SQL = f"""
 WITH {READINGS_CTE}
 SELECT station_id, count(pm25) AS n_values, quantile_cont(pm25, 0.99) AS p99,
-       count_if(pm25 > 200) AS extreme_count, count_if(pm25 > 35) AS violation_count,
-       100.0 * count_if(pm25 > 35) / count(pm25) AS violation_pct
+       count(*) FILTER (WHERE pm25 > 200) AS extreme_count, count(*) FILTER (WHERE pm25 > 35) AS violation_count,
+       100.0 * count(*) FILTER (WHERE pm25 > 35) / count(pm25) AS violation_pct
 FROM r WHERE pm25 IS NOT NULL GROUP BY station_id
 """
 
@@ -116,7 +116,7 @@ def worst_station(readings: DataFrame, hazard: float = HAZARD_THRESHOLD) -> Data
 
 WORST_STATION_SQL = f"""
 WITH {READINGS_CTE}, i AS (SELECT * FROM r WHERE zone = 'Industrial'),
-s AS (SELECT station_id, count_if(pm25 > 200) c, max(pm25) m FROM i GROUP BY station_id),
+s AS (SELECT station_id, count(*) FILTER (WHERE pm25 > 200) c, max(pm25) m FROM i GROUP BY station_id),
 w AS (SELECT station_id FROM s
       ORDER BY c DESC, CASE WHEN c = 0 THEN m END DESC NULLS LAST, station_id LIMIT 1)
 SELECT station_id, ts, pm25 FROM i WHERE station_id IN (SELECT station_id FROM w)
@@ -130,7 +130,7 @@ def worst_station_tail_statistics(readings: DataFrame) -> DataFrame:
 
 WORST_STATION_TAIL_STATISTICS_SQL = f"""
 WITH {READINGS_CTE}, i AS (SELECT * FROM r WHERE zone = 'Industrial'),
-s AS (SELECT station_id, count_if(pm25 > 200) c, max(pm25) m FROM i GROUP BY station_id),
+s AS (SELECT station_id, count(*) FILTER (WHERE pm25 > 200) c, max(pm25) m FROM i GROUP BY station_id),
 w AS (SELECT station_id FROM s
       ORDER BY c DESC, CASE WHEN c = 0 THEN m END DESC NULLS LAST, station_id LIMIT 1),
 x AS (SELECT station_id, ts, pm25 FROM i WHERE station_id IN (SELECT station_id FROM w))

@@ -65,7 +65,7 @@ def network_kpis(readings: DataFrame, health: float = HEALTH_THRESHOLD,
 NETWORK_KPIS_SQL = f"""
 WITH {READINGS_CTE}
 SELECT count(*) AS rows, count(DISTINCT station_id) AS stations,
-       count_if(pm25 > 35) AS violations, count_if(pm25 > 200) AS extreme_events
+       count(*) FILTER (WHERE pm25 > 35) AS violations, count(*) FILTER (WHERE pm25 > 200) AS extreme_events
 FROM r
 """
 
@@ -192,8 +192,8 @@ STATION_HEALTH_SCORECARD_SQL = f"""
 WITH {READINGS_CTE}
 SELECT station_id, min(zone) AS zone, count(*) AS rows, count(pm25) AS n_values,
        avg(pm25) AS pm25_mean, quantile_cont(pm25, 0.99) AS pm25_p99,
-       CASE WHEN count(pm25) > 0 THEN 100.0 * count_if(pm25 > 35) / count(pm25) END AS violation_pct,
-       count_if(pm25 > 200) AS extreme_count,
+       CASE WHEN count(pm25) > 0 THEN 100.0 * count(*) FILTER (WHERE pm25 > 35) / count(pm25) END AS violation_pct,
+       count(*) FILTER (WHERE pm25 > 200) AS extreme_count,
        count(DISTINCT CASE WHEN pm25 > 35 THEN date END) AS violation_days
 FROM r GROUP BY station_id
 """

@@ -32,7 +32,7 @@ def daily_violations(readings: DataFrame, threshold: float = HEALTH_THRESHOLD) -
 DAILY_VIOLATIONS_SQL = f"""
 WITH {READINGS_CTE}
 SELECT station_id, date, zone, count(*) AS rows,
-       CAST(count_if(pm25 > 35) AS DOUBLE) / count(*) AS violation_rate,
+       CAST(count(*) FILTER (WHERE pm25 > 35) AS DOUBLE) / count(*) AS violation_rate,
        avg(pm25) AS pm25_mean
 FROM r GROUP BY station_id, date, zone
 """
