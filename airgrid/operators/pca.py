@@ -174,8 +174,13 @@ class PcaResult:
 
 def pca_analysis(readings: DataFrame) -> PcaResult:
     """Station means -> impute -> standardise -> two components, with all result tables."""
-    spark = readings.sparkSession
-    means = station_means(readings).persist()
+    return pca_analysis_from_means(station_means(readings))
+
+
+def pca_analysis_from_means(means: DataFrame) -> PcaResult:
+    """Components of given station means (one row per station)."""
+    spark = means.sparkSession
+    means = means.persist()
     z = standardize(impute_means(means)).persist()
     fit = fit_pca(z)
     scores = pca_scores(z, fit)
