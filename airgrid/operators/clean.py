@@ -49,9 +49,11 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
     """Add, per measure m, the nearest present value before and after each row.
 
     Output columns: ``_i`` (1-based row position within ``key`` by ``order``)
-    and, per measure, ``_p_<m>`` / ``_n_<m>`` structs ``(i, x)`` of the
-    previous and next present rows (the row itself when present), NULL when
-    there is none.  Works in bounded (key, week) buckets; see module docs.
+    and, per measure, ``_pi_<m>``/``_px_<m>`` (position and value of the
+    previous present row, the row itself when present) and ``_ni_<m>``/
+    ``_nx_<m>`` (the next one); NULL when there is none.  Works in bounded
+    (key, week) buckets; see the module docs.  The columns are flat scalars so
+    that the fill expressions stay small enough for whole-stage code generation.
     """
     rows = df.withColumn(_B, _bucket(F.col(order)))
     ordering = _row_order(measures, order)
@@ -61,15 +63,22 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
     w_desc = Window.partitionBy(key, _B).orderBy(F.col("_li").desc())
     run_bwd = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def own(m):
-        return F.when(F.col(m).isNotNull(), F.struct(F.col("_li").alias("i"), F.col(m).alias("x")))
+    def own_i(m):
+        return F.when(F.col(m).isNotNull(), F.col("_li"))
 
     rows = rows.select(
-        "*", *[F.last(own(m), ignorenulls=True).over(run_fwd).alias(f"_lp_{m}") for m in measures])
+        "*",
+        *[F.last(own_i(m), ignorenulls=True).over(run_fwd).alias(f"_lpi_{m}") for m in measures],
+        *[F.last(m, ignorenulls=True).over(run_fwd).alias(f"_lpx_{m}") for m in measures])
     rows = rows.select(
-        "*", *[F.last(own(m), ignorenulls=True).over(run_bwd).alias(f"_ln_{m}") for m in measures])
+        "*",
+        *[F.last(own_i(m), ignorenulls=True).over(run_bwd).alias(f"_lni_{m}") for m in measures],
+        *[F.last(m, ignorenulls=True).over(run_bwd).alias(f"_lnx_{m}") for m in measures])
 
     # One summary row per (key, bucket): size, first and last present value per measure.
+    def own(m):
+        return F.when(F.col(m).isNotNull(), F.struct(F.col("_li").alias("i"), F.col(m).alias("x")))
+
     summary = rows.groupBy(key, _B).agg(
         F.count(F.lit(1)).alias("_cnt"),
         *[F.min(own(m)).alias(f"_first_{m}") for m in measures],
@@ -81,57 +90,66 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
     after = wb_desc.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 
-    def shifted(c, off):
-        return F.when(c.isNotNull(), F.struct((c["i"] + off).alias("i"), c["x"].alias("x")))
+    def shifted(c):
+        return F.when(c.isNotNull(), F.struct((c["i"] + F.col("_off")).alias("i"),
+                                              c["x"].alias("x")))
 
     summary = summary.select(
         key, _B, "_off",
-        *[F.last(shifted(F.col(f"_last_{m}"), F.col("_off")), ignorenulls=True).over(before)
-          .alias(f"_sp_{m}") for m in measures],
-        *[F.last(shifted(F.col(f"_first_{m}"), F.col("_off")), ignorenulls=True).over(after)
-          .alias(f"_sn_{m}") for m in measures],
+        *[F.last(shifted(F.col(f"_last_{m}")), ignorenulls=True).over(before).alias(f"_sp_{m}")
+          for m in measures],
+        *[F.last(shifted(F.col(f"_first_{m}")), ignorenulls=True).over(after).alias(f"_sn_{m}")
+          for m in measures],
+    )
+    summary = summary.select(
+        key, _B, "_off",
+        *[F.col(f"_sp_{m}.i").alias(f"_spi_{m}") for m in measures],
+        *[F.col(f"_sp_{m}.x").alias(f"_spx_{m}") for m in measures],
+        *[F.col(f"_sn_{m}.i").alias(f"_sni_{m}") for m in measures],
+        *[F.col(f"_sn_{m}.x").alias(f"_snx_{m}") for m in measures],
     )
     joined = rows.join(summary, [key, _B], "inner")
     off = F.col("_off")
     out = joined.select(
         *df.columns,
         (off + F.col("_li")).alias(_I),
-        *[F.coalesce(shifted(F.col(f"_lp_{m}"), off), F.col(f"_sp_{m}")).alias(f"_p_{m}")
+        *[F.coalesce(off + F.col(f"_lpi_{m}"), F.col(f"_spi_{m}")).alias(f"_pi_{m}")
           for m in measures],
-        *[F.coalesce(shifted(F.col(f"_ln_{m}"), off), F.col(f"_sn_{m}")).alias(f"_n_{m}")
+        *[F.coalesce(F.col(f"_lpx_{m}"), F.col(f"_spx_{m}")).alias(f"_px_{m}") for m in measures],
+        *[F.coalesce(off + F.col(f"_lni_{m}"), F.col(f"_sni_{m}")).alias(f"_ni_{m}")
           for m in measures],
+        *[F.coalesce(F.col(f"_lnx_{m}"), F.col(f"_snx_{m}")).alias(f"_nx_{m}") for m in measures],
     )
     return out
 
 
 def _linear(m: str) -> Column:
-    p, n, i = F.col(f"_p_{m}"), F.col(f"_n_{m}"), F.col(_I)
-    return p["x"] + (n["x"] - p["x"]) * (i - p["i"]) / (n["i"] - p["i"])
+    xp, xn = F.col(f"_px_{m}"), F.col(f"_nx_{m}")
+    ip, i_n, i = F.col(f"_pi_{m}"), F.col(f"_ni_{m}"), F.col(_I)
+    return xp + (xn - xp) * (i - ip) / (i_n - ip)
 
 
 def _within(m: str, limit: int) -> Column:
-    p = F.col(f"_p_{m}")
-    return p.isNotNull() & (F.col(_I) - p["i"] <= limit)
+    return F.col(_I) - F.col(f"_pi_{m}") <= limit
 
 
 def interpolated(m: str, limit: int = INTERPOLATION_LIMIT) -> Column:
     """Present value, else linear between neighbours (or the previous value at a
     trailing gap) for the first ``limit`` rows of a gap, else NULL."""
-    n = F.col(f"_n_{m}")
-    fill = F.when(_within(m, limit), F.when(n.isNotNull(), _linear(m)).otherwise(F.col(f"_p_{m}")["x"]))
+    fill = F.when(_within(m, limit),
+                  F.when(F.col(f"_ni_{m}").isNotNull(), _linear(m)).otherwise(F.col(f"_px_{m}")))
     return F.coalesce(F.col(m), fill)
 
 
 def filled(m: str) -> Column:
     """Present value, else the next present value, else the previous one."""
-    return F.coalesce(F.col(m), F.col(f"_n_{m}")["x"], F.col(f"_p_{m}")["x"])
+    return F.coalesce(F.col(m), F.col(f"_nx_{m}"), F.col(f"_px_{m}"))
 
 
 def cleaned(m: str, limit: int = INTERPOLATION_LIMIT) -> Column:
     """Interpolation for short gaps, then next/previous value for the rest."""
-    n = F.col(f"_n_{m}")
-    short = _within(m, limit) & n.isNotNull()
-    return F.coalesce(F.col(m), F.when(short, _linear(m)), n["x"], F.col(f"_p_{m}")["x"])
+    short = _within(m, limit) & F.col(f"_ni_{m}").isNotNull()
+    return F.coalesce(F.col(m), F.when(short, _linear(m)), F.col(f"_nx_{m}"), F.col(f"_px_{m}"))
 
 
 def interpolate_gaps(readings: DataFrame, limit: int = INTERPOLATION_LIMIT,
