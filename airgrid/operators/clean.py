@@ -171,9 +171,15 @@ def clean_readings(readings: DataFrame, limit: int = INTERPOLATION_LIMIT) -> Dat
     The result keeps the 15 readings columns; cleaning it again changes nothing.
     """
     nb = neighbours(readings, MEASURES)
-    out = nb.select(*[cleaned(c, limit).alias(c) if c in MEASURES else F.col(c)
-                      for c in readings.columns])
-    return clip_measures(out).filter(any_measure_present())
+    # A filled value is NULL only when its station has no present value of that measure at
+    # all; testing the neighbour positions keeps the fill expressions out of the filter.
+    has_value = F.lit(False)
+    for m in MEASURES:
+        has_value = has_value | F.col(f"_pi_{m}").isNotNull() | F.col(f"_ni_{m}").isNotNull()
+    kept = nb.filter(has_value)
+    out = kept.select(*[cleaned(c, limit).alias(c) if c in MEASURES else F.col(c)
+                        for c in readings.columns])
+    return clip_measures(out)
 
 
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:

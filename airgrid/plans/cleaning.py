@@ -32,12 +32,11 @@ def fill_remaining(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_and_store(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
     """Clean ``readings``, overwrite the cleaned table at ``path``, log retention, read back."""
-    storage.write_readings(clean.clean_readings(readings), path)
-    stored = storage.read_stored_readings(spark, path)
-    report = clean.retention_report(readings, stored).first()
-    log.info("cleaning kept %s of %s rows (%s%%)", report["rows_after"],
-             report["rows_before"], report["pct_kept"])
-    return stored
+    after = storage.write_readings_counted(clean.clean_readings(readings), path)
+    before = readings.count()
+    log.info("cleaning kept %s of %s rows (%s%%)", after, before,
+             round(100.0 * after / before, 3) if before else None)
+    return storage.read_stored_readings(spark, path)
 
 
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:

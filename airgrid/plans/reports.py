@@ -9,6 +9,7 @@ otherwise each recompute.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,22 +38,45 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Report:
-    """Result tables of one report run, written under ``folder``."""
+    """Result tables of one report run, written under ``folder``.
+
+    Tables are queued by ``add`` and written by ``manifest``: the writes are
+    independent Spark jobs, submitted from a few threads so that the
+    scheduler runs their (mostly small) stages side by side.
+    """
 
     spark: SparkSession
     folder: str
+    parallelism: int = 8
 
     def __post_init__(self):
+        self.pending: list[tuple[str, DataFrame]] = []
+        self.kept: list[DataFrame] = []
         self.entries: list[tuple[str, str, int]] = []
 
     def add(self, name: str, df: DataFrame) -> None:
+        self.pending.append((name, df))
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate that several tables share, until the report is written."""
+        self.kept.append(df.persist())
+        return df
+
+    def _write(self, item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{self.folder}/{name}"
-        storage.write_table(df, path)
-        rows = self.spark.read.parquet(path).count()
-        self.entries.append((name, path, rows))
+        rows = storage.write_counted(df, path)
         log.info("wrote %s (%s rows) to %s", name, rows, path)
+        return name, path, rows
 
     def manifest(self) -> DataFrame:
+        if self.pending:
+            with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+                self.entries += list(pool.map(self._write, self.pending))
+            self.pending = []
+        for df in self.kept:
+            df.unpersist()
+        self.kept = []
         return self.spark.createDataFrame(self.entries, "table string, path string, rows bigint")
 
 
@@ -92,7 +116,8 @@ def add_temporal(report: Report, readings: DataFrame, with_spectrum: bool = True
     report.add("hourly_profile", temporal.hourly_profile(readings))
     report.add("monthly_profile", temporal.monthly_profile(readings))
     if with_spectrum:
-        spec = spectral.network_spectrum(readings)
+        # The spectrum feeds three tables; keep it so the FFT runs once.
+        spec = report.keep(spectral.network_spectrum(readings))
         report.add("power_spectrum", spec.select("k", "frequency", "period_hours", "power"))
         tops = spectral.top_periods(spectral.spectral_peaks(spec))
         report.add("top_periods", tops.select("rank", "k", "period_hours", "power"))
@@ -111,7 +136,7 @@ def add_distribution(report: Report, readings: DataFrame, station: str | None =
     report.add("station_series", series_rows.select("station_id", "ts", "pm25"))
     report.add("tail_statistics", distribution.tail_statistics(series_rows))
     report.add("station_kpis", distribution.station_kpis(series_rows))
-    curve = density.kde_curve(series_rows)
+    curve = report.keep(density.kde_curve(series_rows))
     report.add("kde_curve", curve)
     report.add("kde_modes", density.kde_modes(curve))
     report.add("tail_histogram", density.tail_histogram(series_rows))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airgrid.sources.tables import (
     READINGS_SCHEMA,
@@ -53,3 +54,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def read_parquet_frame(spark: SparkSession, path: str) -> DataFrame:
     """Read a table this library wrote (its schema is the one it was written with)."""
     return spark.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  compression: str = "zstd") -> int:
+    """Overwrite ``path`` with ``df`` and return the number of rows written.
+
+    The count is observed while the rows are written (no second job).
+    """
+    obs = Observation()
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, compression)
+    return int(obs.get["rows"])
+
+
+def write_readings_counted(df: DataFrame, path: str, compression: str = "zstd") -> int:
+    """``write_readings`` that also returns the number of rows written."""
+    obs = Observation()
+    write_readings(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, compression)
+    return int(obs.get["rows"])
