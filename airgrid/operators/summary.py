@@ -8,7 +8,7 @@ range, not by the row count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.config import HAZARD_THRESHOLD, HEALTH_THRESHOLD, INDUSTRIAL, MEASURES
@@ -77,9 +77,15 @@ def filter_domains(readings: DataFrame) -> DataFrame:
     stations = (readings.filter(F.col("zone") == INDUSTRIAL)
                 .select(F.lit("industrial_station").alias("domain"),
                         F.col("station_id").alias("value")))
+    from airgrid.operators.ordering import sequence_number
+
     values = regions.union(stations).distinct()
-    w = Window.partitionBy("domain").orderBy("value")
-    return values.withColumn("position", F.row_number().over(w))
+    seq = sequence_number(values, [F.col("domain"), F.col("value")], "_seq")
+    # Each domain's first global position (a two-row table) turns positions into ranks.
+    starts = seq.groupBy("domain").agg(F.min("_seq").alias("_start"))
+    return (seq.join(F.broadcast(starts), "domain")
+            .select("domain", "value", (F.col("_seq") - F.col("_start") + 1).cast("int")
+                    .alias("position")))
 
 
 FILTER_DOMAINS_SQL = f"""

@@ -7,7 +7,7 @@ one pass; Spark plans the partial (map-side) aggregation before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.config import HEALTH_THRESHOLD, ZONE_ORDER
@@ -88,11 +88,14 @@ def zone_rank(zone) -> F.Column:
 def zone_station_order(lookup: DataFrame) -> DataFrame:
     """Display position of each station: industrial first, then residential, then others.
 
-    The input has one row per station (a dimension-sized table), so a single
-    ordered window is cheap here.
+    Positions come from range partitioning plus per-partition counts
+    (``sequence_number``), so no single task has to hold every station.
     """
-    w = Window.orderBy(zone_rank(F.col("zone")), "zone", "station_id")
-    return lookup.select("station_id", "zone", F.row_number().over(w).alias("position"))
+    from airgrid.operators.ordering import sequence_number
+
+    ranked = lookup.withColumn("_zr", zone_rank(F.col("zone")))
+    out = sequence_number(ranked, [F.col("_zr"), F.col("zone"), F.col("station_id")], "position")
+    return out.select("station_id", "zone", F.col("position").cast("int").alias("position"))
 
 
 ZONE_STATION_ORDER_SQL = f"""
