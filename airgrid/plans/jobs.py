@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgrid.operators import density, distribution, filters, pca, spectral, summary, temporal
+from airgrid.operators import coverage, density, distribution, filters, pca, spectral, summary, temporal
 from airgrid.sources.tables import read_readings, read_table
 
 
@@ -214,3 +214,7 @@ def biplot_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def top_loadings(spark: SparkSession, root: str) -> DataFrame:
     return pca.pca_analysis(_readings(spark, root)).top
+
+
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.station_outages(_readings(spark, root))

@@ -160,3 +160,26 @@ def test_minmax_laws(spark, root):
     for _, g in out.dropna().groupby("station_id"):
         if g.pm25.nunique() > 1:
             assert g.scaled.min() == 0 and g.scaled.max() == 1
+
+
+def test_station_outages_match_hour_differences(spark):
+    from airgrid.operators.coverage import station_outages
+    rng = random.Random(11)
+    rows, want = [], []
+    for s in ("A", "B"):
+        t, hrs = T0, []
+        for _ in range(600):  # spans many weekly buckets, with long and repeated gaps
+            t += dt.timedelta(hours=rng.choice([1, 1, 1, 2, 5, 200]))
+            hrs.append(t)
+            rows.append({"ts": t, "station_id": s, "pm25": 1.0})
+            if rng.random() < 0.05:  # a repeated row of the same hour
+                rows.append({"ts": t + dt.timedelta(minutes=0), "station_id": s, "pm25": 2.0})
+        for a, b in zip(hrs, hrs[1:]):
+            n = int((b - a).total_seconds() // 3600) - 1
+            if n >= 1:
+                want.append((s, a + dt.timedelta(hours=1), b - dt.timedelta(hours=1), n))
+    got = station_outages(readings(spark, rows)).collect()
+    norm = sorted((r.station_id, r.gap_start.replace(tzinfo=None), r.gap_end.replace(tzinfo=None),
+                   r.missing_hours) for r in got)
+    assert norm == sorted((s, a.replace(tzinfo=None), b.replace(tzinfo=None), n)
+                          for s, a, b, n in want)

@@ -4,6 +4,7 @@ import pytest
 
 from airgrid.operators import (
     clean,
+    coverage,
     density,
     distribution,
     feed,
@@ -98,6 +99,7 @@ CASES = {
     "feed_daily_violations_stream": (feed_jobs.feed_daily_violations_stream,
                                      feed.FEED_DAILY_VIOLATIONS_SQL),
     "regional_report": (reports.regional_report, reports.REGIONAL_REPORT_SQL),
+    "station_outages": (jobs.station_outages, coverage.STATION_OUTAGES_SQL),
 }
 
 
