@@ -212,7 +212,7 @@ def region_density(stations: DataFrame, regions: DataFrame) -> DataFrame:
             .select("station_id", "region", "population_density"))
 
 
-# DuckDB reference queries over the tables registered under their own names.
+# DuckDB check statements over the tables registered under their own names.
 _WS = "' ' || chr(9) || chr(10) || chr(13)"
 _MEASURE_CASE = "CASE {t} " + " ".join(
     f"WHEN '{k}' THEN '{v}'" for k, v in

@@ -120,7 +120,7 @@ def station_cycle_flags(readings: DataFrame) -> DataFrame:
 
 
 def _dft_sql(series_cte: str, keyed: bool) -> str:
-    """Direct DFT in SQL (quadratic in n): a reference for short test series."""
+    """Direct DFT in SQL (quadratic in n): a check for short test series."""
     key = "key" if keyed else "'network'"
     return f"""
 WITH {READINGS_CTE}, {series_cte},

@@ -1,7 +1,7 @@
-"""Fragments shared by the DuckDB reference queries that test the operators.
+"""Fragments shared by the DuckDB statements that check the operators in tests.
 
-Each reference query reads the tables as views under their own names and
-first turns NaN measures into NULL, as the Spark readers do.
+Each statement reads the tables as views under their own names and first
+turns NaN measures into NULL, as the Spark readers do.
 """
 
 from airgrid.config import MEASURES

@@ -286,7 +286,7 @@ def feed_to_readings_merge(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_stored_readings(spark, path)
 
 
-# DuckDB reference for the regional report: the cleaning query, then the summary.
+# DuckDB check statement for the regional report: the cleaning statement, then the summary.
 REGIONAL_REPORT_SQL = f"""
 WITH c AS ({clean.CLEAN_READINGS_SQL}),
 s AS (SELECT region, zone, avg(pm25) AS mean_pm25, avg(pm10) AS mean_pm10, avg(no2) AS mean_no2,

@@ -1,4 +1,4 @@
-"""Helpers for tests: data folders, DuckDB reference runs and frame comparison."""
+"""Helpers for tests: data folders, DuckDB runs and frame comparison."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with a DuckDB reference gives the same rows as the reference at sf0.01."""
+"""Every query with a DuckDB statement gives the same rows as DuckDB does, at sf0.01."""
 
 import pytest
 
@@ -104,14 +104,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, root, name):
+def test_matches_duckdb_statement(spark, root, name):
     job, sql = CASES[name]
     got = job(spark, root).toPandas()
     want = duck_frame(sql, root)
     assert_frames_match(got, want)
 
 
-def test_power_spectrum_within_contract_tolerance(spark, root):
+def test_power_spectrum_within_stated_tolerance(spark, root):
     got = jobs.power_spectrum(spark, root).toPandas()
     want = duck_frame(spectral.POWER_SPECTRUM_SQL, root)
     scale = float(want["power"].max())
