@@ -51,9 +51,23 @@ def _results(v: Column) -> Column:
     return F.try_variant_get(v, "$.results", "array<variant>")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread archived pages over the cluster before parsing them.
+
+    Parsing JSON is the costly step of the ingest.  A small archive in a few
+    large files scans as fewer partitions than there are cores; it is then
+    repartitioned (a shuffle of the raw pages) so that every core parses.  A
+    large archive already scans as many splits and is left as it is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``_results``: the results array of a readable body, else NULL."""
-    return pages.withColumn("_results", _results(F.try_parse_json("body")))
+    return spread(pages).withColumn("_results", _results(F.try_parse_json("body")))
 
 
 def corrupt_pages(pages: DataFrame) -> DataFrame:
