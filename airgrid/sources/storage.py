@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.sources.tables import (
     READINGS_SCHEMA,
@@ -58,17 +57,16 @@ def read_parquet_frame(spark: SparkSession, path: str) -> DataFrame:
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "zstd") -> int:
-    """Overwrite ``path`` with ``df`` and return the number of rows written.
+    """Overwrite ``path`` with ``df`` and return the number of rows stored.
 
-    The count is observed while the rows are written (no second job).
+    The count is read back from the committed files, so it stays exact even
+    when tasks were retried after a lost executor.
     """
-    obs = Observation()
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, compression)
-    return int(obs.get["rows"])
+    write_table(df, path, partition_by, compression)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_readings_counted(df: DataFrame, path: str, compression: str = "zstd") -> int:
-    """``write_readings`` that also returns the number of rows written."""
-    obs = Observation()
-    write_readings(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, compression)
-    return int(obs.get["rows"])
+    """``write_readings`` that also returns the number of rows stored."""
+    write_readings(df, path, compression)
+    return df.sparkSession.read.parquet(path).count()
