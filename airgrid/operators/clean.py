@@ -126,7 +126,9 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
 def _linear(m: str) -> Column:
     xp, xn = F.col(f"_px_{m}"), F.col(f"_nx_{m}")
     ip, i_n, i = F.col(f"_pi_{m}"), F.col(f"_ni_{m}"), F.col(_I)
-    return xp + (xn - xp) * (i - ip) / (i_n - ip)
+    # Only reached for a missing row, where the neighbours are at least two rows apart;
+    # try_divide keeps a present row (distance 0) from ever raising under ANSI mode.
+    return xp + F.try_divide((xn - xp) * (i - ip), (i_n - ip).cast("double"))
 
 
 def _within(m: str, limit: int) -> Column:
