@@ -14,11 +14,14 @@ touched.  ``foreachBatch`` then
    (location, measure, hour) and (location, day) groups the batch touched,
    from the upserted table, and upserts them too.
 
-An upsert writes the batch's rows into the table folder under
-``batch=<id>``, replacing that folder if the batch is replayed after a
-failure; a reader keeps, per key, the row of the highest batch.  With the
-checkpoint, a restarted query resumes at the first uncommitted batch and
-neither loses nor counts a row twice.
+An upsert writes the batch's rows under ``<table>/deltas/batch=<id>``,
+replacing that folder if the batch is replayed after a failure; a reader
+keeps, per key, the row of the highest batch.  Every ``SNAPSHOT_EVERY``
+batches the current table is also written as ``<table>/snapshots/<id>``;
+readers then start from the newest snapshot and read only the later delta
+folders (partition pruning on the batch number), so read cost stays bounded
+as batches accumulate.  With the checkpoint, a restarted query resumes at the
+first uncommitted batch and neither loses nor counts a row twice.
 """
 
 from __future__ import annotations
@@ -61,25 +64,66 @@ class FeedTables:
         return f"{self.root}/_checkpoint"
 
 
+SNAPSHOT_EVERY = 20
+
+
 def upsert(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch's rows into ``table`` (idempotent per batch id)."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+    df.write.mode("overwrite").parquet(f"{table}/deltas/{BATCH}={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """Id of the newest complete snapshot (one with a _SUCCESS marker), if any."""
+    p, fs = _fs(spark, f"{table}/snapshots")
+    if not fs.exists(p):
+        return None
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name))
+    return max(ids) if ids else None
 
 
 def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str) -> DataFrame:
     """The table as of its last batch: per key, the row of the highest batch."""
-    if not _exists(spark, table):
+    columns = [f.split()[0] for f in schema.split(",")]
+    parts = []
+    snap = _latest_snapshot(spark, table)
+    if snap is not None:
+        parts.append(spark.read.parquet(f"{table}/snapshots/{snap}")
+                     .withColumn(BATCH, F.lit(snap)))
+    if _exists(spark, f"{table}/deltas"):
+        deltas = spark.read.parquet(f"{table}/deltas")
+        if snap is not None:
+            deltas = deltas.filter(F.col(BATCH) > snap)
+        parts.append(deltas)
+    if not parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(table)
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
     w = Window.partitionBy(*key).orderBy(F.col(BATCH).desc())
     newest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return newest.select(*[f.split()[0] for f in schema.split(",")])
+    return newest.select(*columns)
+
+
+def snapshot(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
+             batch_id: int) -> None:
+    """Write the current table as the snapshot of ``batch_id``."""
+    current(spark, table, key, schema).write.mode("overwrite").parquet(
+        f"{table}/snapshots/{batch_id}")
 
 
 LATEST_SCHEMA = ("sensor_id bigint, ts timestamp, measure string, location_id bigint, "
@@ -131,6 +175,10 @@ def _process_batch(tables: FeedTables):
                  .select(*DAILY_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
                          "violation_rate", "pm25_mean"))
         upsert(daily, tables.daily, batch_id)
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            snapshot(spark, tables.latest, feedops.LATEST_KEY, LATEST_SCHEMA, batch_id)
+            snapshot(spark, tables.hourly, HOURLY_KEY, HOURLY_SCHEMA, batch_id)
+            snapshot(spark, tables.daily, DAILY_KEY, DAILY_SCHEMA, batch_id)
         updates.unpersist()
     return run
 

@@ -65,3 +65,19 @@ def test_feed_stream_restart_matches_batch(spark, root, tmp_path):
                         feedops.hourly_means(latest).toPandas())
     assert_frames_match(daily_view(spark, tables).toPandas(),
                         feedops.daily_violations(latest).toPandas())
+
+
+def test_feed_stream_snapshots_keep_the_same_tables(spark, root, tmp_path, monkeypatch):
+    import airgrid.streaming.feed as fs
+    monkeypatch.setattr(fs, "SNAPSHOT_EVERY", 2)
+    f = read_table(spark, root, "sensor_feed")
+    parts = _split(f, str(tmp_path / "src"), 5, ["received_at", "sensor_id"])
+    landing = str(tmp_path / "landing")
+    tables = FeedTables(str(tmp_path / "tables"))
+    _landing(landing, parts, 5)
+    run_feed_stream(spark, landing, tables, max_files_per_trigger=1).awaitTermination()
+    assert os.path.isdir(os.path.join(tables.latest, "snapshots", "3"))
+    latest = feedops.latest_values(f)
+    assert_frames_match(latest_view(spark, tables).toPandas(), latest.toPandas())
+    assert_frames_match(hourly_view(spark, tables).toPandas(),
+                        feedops.hourly_means(latest).toPandas())
