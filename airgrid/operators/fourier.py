@@ -1,0 +1,122 @@
+"""Exact discrete Fourier transforms of very long series, distributed over Spark.
+
+Short series are transformed whole inside one grouped pandas function (see
+``airgrid.operators.spectral``).  A series too long for one task is
+transformed here, with no group larger than about the square root of its
+length:
+
+* Bluestein's identity turns the length-n DFT into a circular convolution
+  of length M, a power of two >= 2n - 1:
+  ``X_k = c_k * sum_j (x_j c_j) * conj(c_(k-j))`` with chirp
+  ``c_j = exp(-i pi j^2 / n)``; it is exact for any n, prime or not.
+* Each length-M FFT is a four-step FFT: with M = M1 * M2, rows are grouped by
+  ``j mod M1`` for FFTs of length M2, multiplied by twiddle factors, then
+  regrouped (a shuffle) by the inner frequency for FFTs of length M1.
+
+Rows carry (series, index, re, im).  Chirp angles use ``j^2 mod 2n`` so
+they stay exact for long series.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SER = "series"
+COMPLEX_SCHEMA = f"{SER} string, idx long, re double, im double"
+
+
+def _fft_groups(key: str, inverse: bool):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos")
+        z = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
+        out = np.fft.ifft(z) * len(z) if inverse else np.fft.fft(z)
+        size = len(z)
+        return pd.DataFrame({SER: pdf[SER].iat[0], key: pdf[key].iat[0],
+                             "_pos": np.arange(size, dtype="int64"),
+                             "re": out.real, "im": out.imag})
+    return run
+
+
+def fft_pow2(z: DataFrame, m: int, inverse: bool = False) -> DataFrame:
+    """Length-``m`` FFT (``m`` a power of two) of every series in ``z`` (series, idx, re, im).
+
+    ``inverse`` gives the unscaled inverse transform.  Missing indices count as zero.
+    """
+    p = int(m).bit_length() - 1
+    m1 = 1 << (p // 2)
+    m2 = m // m1
+    sign = 1.0 if inverse else -1.0
+    step1 = z.select(SER, (F.col("idx") % m1).alias("_j1"), (F.col("idx") / m1).cast("long")
+                     .alias("_pos"), "re", "im")
+    full = step1.groupBy(SER, "_j1").applyInPandas(
+        _padded(_fft_groups("_j1", inverse), m2),
+        schema=f"{SER} string, _j1 long, _pos long, re double, im double")
+    # twiddle exp(sign * 2 pi i j1 k2 / m); the angle is reduced mod m first
+    ang = sign * 2 * np.pi * F.pmod(F.col("_j1") * F.col("_pos"), F.lit(m)) / m
+    tw = full.select(SER, F.col("_pos").alias("_k2"), F.col("_j1").alias("_pos"),
+                     (F.col("re") * F.cos(ang) - F.col("im") * F.sin(ang)).alias("re"),
+                     (F.col("re") * F.sin(ang) + F.col("im") * F.cos(ang)).alias("im"))
+    step3 = tw.groupBy(SER, "_k2").applyInPandas(
+        _padded(_fft_groups("_k2", inverse), m1),
+        schema=f"{SER} string, _k2 long, _pos long, re double, im double")
+    return step3.select(SER, (F.col("_k2") + F.col("_pos") * m2).alias("idx"), "re", "im")
+
+
+def _padded(fn, size: int):
+    """Run ``fn`` on a group padded with zeros to ``size`` positions."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < size:
+            have = set(pdf["_pos"].tolist())
+            missing = [i for i in range(size) if i not in have]
+            pad = pd.DataFrame({c: [pdf[c].iat[0]] * len(missing) for c in pdf.columns
+                                if c not in ("_pos", "re", "im")})
+            pad["_pos"] = np.array(missing, dtype="int64")
+            pad["re"] = 0.0
+            pad["im"] = 0.0
+            pdf = pd.concat([pdf, pad[pdf.columns]], ignore_index=True)
+        return fn(pdf)
+    return run
+
+
+def _chirp(idx, n: int, conj: bool) -> F.Column:
+    """Angle of c_j = exp(-i pi j^2 / n) (or its conjugate), with j^2 reduced mod 2n."""
+    sq = F.pmod(idx * idx, F.lit(2 * n))
+    return (1.0 if conj else -1.0) * np.pi * sq / n
+
+
+def dft_long(values: DataFrame, n: int) -> DataFrame:
+    """Exact DFT X_0..X_(n-1) of every series in ``values``, all of length ``n``.
+
+    ``values``: (series, idx, x) with idx = 0..n-1 (real input).  Returns
+    (series, idx, re, im).  The chirp's transform does not depend on the
+    series, so it is computed once and joined on the index.
+    """
+    m = 1
+    while m < 2 * n - 1:
+        m <<= 1
+    a_ang = _chirp(F.col("idx"), n, conj=False)
+    a = values.select(SER, "idx", (F.col("x") * F.cos(a_ang)).alias("re"),
+                      (F.col("x") * F.sin(a_ang)).alias("im"))
+    spark = values.sparkSession
+    # conj(c_j) at j in [0, n) and mirrored at m - j; zero elsewhere (absent rows)
+    base = spark.range(n).select(F.col("id").alias("j"))
+    b_ang = _chirp(F.col("j"), n, conj=True)
+    head = base.select(F.col("j").alias("idx"), F.cos(b_ang).alias("re"), F.sin(b_ang).alias("im"))
+    tail = base.filter(F.col("j") > 0).select((F.lit(m) - F.col("j")).alias("idx"),
+                                              F.cos(b_ang).alias("re"), F.sin(b_ang).alias("im"))
+    b = head.unionByName(tail).withColumn(SER, F.lit("chirp"))
+    fa = fft_pow2(a, m)
+    fb = fft_pow2(b.select(SER, "idx", "re", "im"), m).select(
+        "idx", F.col("re").alias("_bre"), F.col("im").alias("_bim"))
+    prod = fa.join(fb, "idx").select(
+        SER, "idx",
+        (F.col("re") * F.col("_bre") - F.col("im") * F.col("_bim")).alias("re"),
+        (F.col("re") * F.col("_bim") + F.col("im") * F.col("_bre")).alias("im"))
+    conv = fft_pow2(prod, m, inverse=True).filter(F.col("idx") < n)
+    ang = _chirp(F.col("idx"), n, conj=False)
+    cr, ci = F.col("re") / m, F.col("im") / m
+    return conv.select(SER, "idx", (cr * F.cos(ang) - ci * F.sin(ang)).alias("re"),
+                       (cr * F.sin(ang) + ci * F.cos(ang)).alias("im"))

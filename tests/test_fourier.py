@@ -1,0 +1,52 @@
+"""The distributed transform for long series equals numpy's FFT."""
+
+import datetime as dt
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from airgrid.operators import spectral
+from airgrid.operators.fourier import dft_long, fft_pow2
+from tests.builders import T0
+
+
+def test_fft_pow2_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    z = rng.normal(size=256) + 1j * rng.normal(size=256)
+    df = spark.createDataFrame([("s", i, float(v.real), float(v.imag)) for i, v in enumerate(z)],
+                               "series string, idx long, re double, im double")
+    for inverse in (False, True):
+        got = fft_pow2(df, 256, inverse).orderBy("idx").toPandas()
+        want = np.fft.ifft(z) * 256 if inverse else np.fft.fft(z)
+        assert np.allclose(got.re + 1j * got.im, want)
+
+
+@pytest.mark.parametrize("n", [97, 360, 1000])  # a prime, a composite, a round number
+def test_dft_long_matches_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=n)
+    df = spark.createDataFrame([("s", i, float(v)) for i, v in enumerate(x)],
+                               "series string, idx long, x double")
+    got = dft_long(df, n).orderBy("idx").toPandas()
+    assert np.allclose(got.re + 1j * got.im, np.fft.fft(x), atol=1e-8 * np.abs(x).sum())
+
+
+def test_long_series_take_the_distributed_path(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for s, n in (("A", 301), ("B", 60)):  # A is long for the limit below, B is short
+        t = np.arange(n)
+        x = 40 + 10 * np.sin(2 * np.pi * t / 24) + rng.normal(size=n)
+        rows += [(s, T0 + dt.timedelta(hours=int(i)), float(v)) for i, v in zip(t, x)]
+    df = spark.createDataFrame(rows, "station_id string, ts timestamp, pm25 double")
+    got = spectral.spectrum(df, "station_id", "ts", "pm25", max_group=100).toPandas()
+    for s, g in got.groupby("series"):
+        x = np.array([v for sid, _, v in rows if sid == s])
+        power = np.abs(np.fft.rfft(x - x.mean())) ** 2
+        power[0] = 0.0
+        g = g.sort_values("k")
+        assert g.k.tolist() == list(range(len(power)))
+        assert np.allclose(g.power.to_numpy(), power, rtol=1e-9, atol=1e-9 * power.max())
+    small = spectral.spectrum(df, "station_id", "ts", "pm25").toPandas()
+    assert len(small) == len(got)
