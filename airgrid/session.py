@@ -65,5 +65,9 @@ def local_session(app: str = "airgrid", cores: int = 8, partitions: int = 8) ->
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Generated methods above the JVM's JIT size limit (8,000 bytes of bytecode) would
+        # run interpreted; split them earlier, and fall back per operator beyond the limit.
+        .config("spark.sql.codegen.methodSplitThreshold", "512")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
