@@ -203,3 +203,32 @@ SELECT station_id, min(zone) AS zone, count(*) AS rows, count(pm25) AS n_values,
        count(DISTINCT CASE WHEN pm25 > 35 THEN date END) AS violation_days
 FROM r GROUP BY station_id
 """
+
+
+def regional_daily_trend(readings: DataFrame, days: int = 7) -> DataFrame:
+    """Per region and day: mean PM2.5 over the region's readings, and its rolling mean.
+
+    ``rolling_mean`` averages the daily means of the ``days`` calendar days
+    ending on that day (days without readings are skipped, not zero).  The
+    window holds one region's days (a few hundred per year), not its readings.
+    """
+    from pyspark.sql import Window
+
+    daily = (readings.filter(F.col("region").isNotNull())
+             .groupBy("region", "date")
+             .agg(F.avg("pm25").alias("pm25_mean"), F.count(F.lit(1)).alias("rows")))
+    w = (Window.partitionBy("region").orderBy(F.unix_date("date"))
+         .rangeBetween(-(days - 1), Window.currentRow))
+    return daily.select("region", "date", "rows", "pm25_mean",
+                        F.avg("pm25_mean").over(w).alias("rolling_mean"))
+
+
+REGIONAL_DAILY_TREND_SQL = f"""
+WITH {READINGS_CTE},
+d AS (SELECT region, date, avg(pm25) AS pm25_mean, count(*) AS rows
+      FROM r WHERE region IS NOT NULL GROUP BY region, date)
+SELECT region, date, rows, pm25_mean,
+       avg(pm25_mean) OVER (PARTITION BY region ORDER BY date
+                            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS rolling_mean
+FROM d
+"""

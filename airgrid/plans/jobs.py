@@ -218,3 +218,7 @@ def top_loadings(spark: SparkSession, root: str) -> DataFrame:
 
 def station_outages(spark: SparkSession, root: str) -> DataFrame:
     return coverage.station_outages(_readings(spark, root))
+
+
+def regional_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return summary.regional_daily_trend(_readings(spark, root))
