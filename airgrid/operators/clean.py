@@ -233,7 +233,8 @@ def readings_quarantine(readings: DataFrame, year: int = YEAR) -> DataFrame:
     return readings.withColumn("reason", quarantine_reason(year))
 
 
-def _fill_sql(kind: str) -> str:
+def _fill_base_sql() -> str:
+    """Station-wide row numbers and nearest present rows per measure, as CTEs n, p, q."""
     order = ", ".join(f"{m} ASC NULLS FIRST" for m in MEASURES)
     parts = []
     for m in MEASURES:
@@ -255,7 +256,8 @@ q AS (SELECT p.*, {lookups} FROM p)
 
 
 def _fill_select_sql(kind: str, keep: str) -> str:
-    base = _fill_sql(kind)
+    """The DuckDB check statement of one fill mode: 'interpolate', 'remaining' or 'clean'."""
+    base = _fill_base_sql()
     cols = []
     for m in MEASURES:
         lin = f"xp_{m} + (xn_{m} - xp_{m}) * (i - ip_{m}) / (in_{m} - ip_{m})"

@@ -11,7 +11,7 @@ from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
 from airgrid.operators import clean, density, distribution, ingest, pca, spectral, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
-from tests.builders import T0, hours, readings, series
+from tests.builders import T0, readings, series
 
 N = None
 

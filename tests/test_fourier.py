@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from airgrid.operators import spectral
 from airgrid.operators.fourier import dft_long, fft_pow2

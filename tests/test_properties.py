@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airgrid.config import MEASURES
 from airgrid.operators import clean, density, distribution, feed, summary, temporal
 from airgrid.sources.tables import SchemaMismatch, read_parquet, READINGS_SCHEMA
 from tests.builders import T0, readings
