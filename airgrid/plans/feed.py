@@ -71,3 +71,7 @@ def feed_hourly_means_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_daily_violations_stream(spark: SparkSession, root: str) -> DataFrame:
     return feedstream.daily_view(spark, run_feed_stream(spark, root))
+
+
+def feed_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    return feed.coverage_daily(feed.latest_values(_feed(spark, root)))
