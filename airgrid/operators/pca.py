@@ -39,8 +39,9 @@ GROUP BY station_id, zone, region
 
 def impute_means(means: DataFrame) -> DataFrame:
     """A missing station mean becomes that measure's mean over stations."""
-    col_means = means.agg(*[F.avg(m).alias(m) for m in MEASURES])
-    fills = {m: F.coalesce(F.col(m), col_means.select(m).scalar()) for m in MEASURES}
+    # One scalar subquery holding all column means (a single aggregate over the stations).
+    col_means = means.select(F.struct(*[F.avg(m).alias(m) for m in MEASURES])).scalar()
+    fills = {m: F.coalesce(F.col(m), col_means[m]) for m in MEASURES}
     return means.withColumns(fills)
 
 
@@ -54,12 +55,14 @@ FROM s
 
 def standardize(imputed: DataFrame) -> DataFrame:
     """Z-scores with the population deviation over stations; 0 for a constant column."""
-    stats = imputed.agg(*[F.avg(m).alias(f"{m}_mu") for m in MEASURES],
-                        *[F.stddev_pop(m).alias(f"{m}_sd") for m in MEASURES])
+    # One scalar subquery holding every column's mean and deviation.
+    stats = imputed.select(F.struct(*[F.avg(m).alias(f"{m}_mu") for m in MEASURES],
+                                    *[F.stddev_pop(m).alias(f"{m}_sd") for m in MEASURES])
+                           ).scalar()
     cols = {}
     for m in MEASURES:
-        mu = stats.select(f"{m}_mu").scalar()
-        sd = stats.select(f"{m}_sd").scalar()
+        mu = stats[f"{m}_mu"]
+        sd = stats[f"{m}_sd"]
         cols[m] = F.when(F.col(m).isNull(), F.lit(None).cast("double")).when(
             sd == 0, F.lit(0.0)).otherwise((F.col(m) - mu) / sd)
     return imputed.withColumns(cols)

@@ -41,8 +41,8 @@ def scale_01(df: DataFrame, column: str, name: str) -> DataFrame:
     The bounds are scalar subqueries over ``df`` (partial aggregates), so no
     single-partition window is needed.
     """
-    lo = df.select(F.min(column)).scalar()
-    hi = df.select(F.max(column)).scalar()
+    bounds = df.select(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     x = F.col(column)
     return df.withColumn(
         name, F.when(x.isNull(), F.lit(None).cast("double"))
