@@ -55,8 +55,10 @@ def spectrum(series: DataFrame, key: str | None, time: str, value: str,
     ``airgrid.operators.fourier``.
     """
     sid = F.col(key).cast("string") if key else F.lit("network")
+    # Time goes to pandas as epoch microseconds, so the order never depends on the
+    # session time zone (no repeated local hour at a daylight-saving change).
     rows = series.filter(F.col(value).isNotNull()).select(
-        sid.alias(SERIES), F.col(time).alias("_t"), F.col(value).alias("_x"))
+        sid.alias(SERIES), F.unix_micros(F.col(time)).alias("_t"), F.col(value).alias("_x"))
     lengths = rows.groupBy(SERIES).agg(F.count(F.lit(1)).alias("_len"))
     long_lengths = sorted(r["_len"] for r in
                           lengths.filter(F.col("_len") > max_group).select("_len").distinct()
