@@ -35,7 +35,7 @@ PERCENT = 90
 SIGNATURE_WORDS = 8
 LONGEST_EXTENSION = 4
 #: The screen lengthens prefixes by one shingle, and one more for so many in the set.
-SCREEN_PART = 30
+SCREEN_PART = 10
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -83,13 +83,15 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 def _screen(described: DataFrame) -> DataFrame:
     """Ids that stand for the classes which can have a partner."""
-    classes = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    places = described.where("n > 0").select(
-        "key", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
-    shared = places.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
-    counts = places.join(shared, "shingle", "left_semi").groupBy("key", "shingle").agg(
-        F.first("n").alias("n")).groupBy("key").agg(F.first("n").alias("n"), F.count("*").alias("found"))
-    return counts.where(F.col("found") >= F.floor(_share_column("n") / SCREEN_PART) + 1).join(classes, "key").select("doc_id")
+    filled = described.where("n > 0").withColumn("k", F.xxhash64("key"))
+    classes = filled.groupBy("k").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.count("*").alias("copies"))
+    places = filled.select("k", F.explode("prefix").alias("shingle")).repartition("shingle")
+    shared = places.groupBy("shingle").agg(F.min("k").alias("a"), F.max("k").alias("b")).where("a != b")
+    counts = places.join(shared, "shingle", "left_semi").groupBy("k").agg(F.count("*").alias("found"))
+    # Every copy of a set counts its prefix again.
+    least = F.floor(_share_column("n") / SCREEN_PART) + 1
+    return counts.join(classes, "k").where(F.col("found") >= least * F.col("copies")).select("doc_id")
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
 
 
 def _unpacked(sets: DataFrame) -> DataFrame:
-    """One row (``id``, ``n``, ``shingle``) for each shingle."""
+    """One row (``id``, ``shingle``) for each shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "shingles"):
@@ -126,18 +128,17 @@ def _unpacked(sets: DataFrame) -> DataFrame:
             packed = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64)
             owner = np.repeat(np.arange(batch.num_rows), sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner)), pa.array(sizes[owner]), pa.array(packed)],
-                ["id", "n", "shingle"])
+                [batch.column("id").take(pa.array(owner)), pa.array(packed)], ["id", "shingle"])
 
     return sets.select("id", "n", "shingles").mapInArrow(
-        run, f"id {sets.schema['id'].dataType.simpleString()}, n long, shingle long")
+        run, f"id {sets.schema['id'].dataType.simpleString()}, shingle long")
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs ``a < b`` that may be similar, with the bits in which their signatures differ."""
     places = _unpacked(sets).repartition("shingle")
     counts = places.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    common = places.join(counts, "shingle")
+    common = places.join(counts, "shingle").join(sets.select("id", "n"), "id")
     # Shingles of one document alone come first in the order; they fill that many places.
     mine = Window.partitionBy("id")
     ordered = mine.orderBy("df", "shingle")
