@@ -11,9 +11,10 @@ longer by k - 1, they share at least k.
    Each document gets the prefix length with the least estimated number of
    candidates; two documents are compared if they share as many prefix shingles
    as the shorter extension demands, and their sizes and bit signatures allow it.
-4. Candidates are verified on the whole sets.  First the nearest one of each
-   document, then all pairs that are not connected by then.  Groups of many
-   similar copies thus need few comparisons, and no link between groups is lost.
+4. Candidates are verified on the whole sets.  First each document is compared with
+   a few neighbours under each prefix shingle, then all candidates that are not
+   connected by then.  Groups of many similar copies thus need few comparisons,
+   and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from airgrid.session import cut_lineage
 PERCENT = 90
 SIGNATURE_WORDS = 8
 LONGEST_EXTENSION = 4
+NEIGHBOURS = 4
 #: The screen lengthens prefixes by one shingle, and one more for so many in the set.
 SCREEN_PART = 10
 
@@ -134,8 +136,11 @@ def _unpacked(sets: DataFrame) -> DataFrame:
         run, f"id {sets.schema['id'].dataType.simpleString()}, shingle long")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` that may be similar, with the bits in which their signatures differ."""
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """One row for each shingle in a document's prefix, with what a comparison needs.
+
+    ``k`` shingles of both prefixes must be common to two similar documents.
+    """
     places = _unpacked(sets).repartition("shingle")
     counts = places.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     common = places.join(counts, "shingle").join(sets.select("id", "n"), "id")
@@ -156,17 +161,36 @@ def _candidates(sets: DataFrame) -> DataFrame:
     prefix = placed.withColumn("k", chosen).where("extra <= k").select("id", "k", "shingle")
 
     bits = [c for c in sets.columns if c[0] == "s" and c[1:].isdigit()]
-    marked = prefix.join(sets.select("id", "n", *bits), "id")
-    a, b = marked.alias("a"), marked.alias("b")
+    return prefix.join(sets.drop("shingles"), "id")
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether sizes and signatures of the sides ``a`` and ``b`` allow the similarity."""
     differ = reduce(lambda x, y: x + y, [
-        F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in bits])
-    both = F.col("a.n") + F.col("b.n")
+        F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SIGNATURE_WORDS)])
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (
+        (100 + PERCENT) * differ <= (100 - PERCENT) * (n + m))
+
+
+def _neighbours(prefixes: DataFrame) -> DataFrame:
+    """A few pairs for each shingle: documents next to each other by size."""
+    by_size = Window.partitionBy("shingle").orderBy("n", "id")
+    side = F.struct(*[c for c in prefixes.columns if c != "shingle"])
+    close = F.array(*[F.lag(side, k).over(by_size) for k in range(1, NEIGHBOURS + 1)])
+    pairs = prefixes.select(side.alias("a"), close.alias("close")).select(
+        "a", F.explode("close").alias("b")).where(_may_be_similar("a", "b"))
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _candidates(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` from different ``groups`` that may be similar."""
+    placed = prefixes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    a, b = placed.alias("a"), placed.alias("b")
     near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-                  & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n"))
-                  & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
+                  & (F.col("a.group") != F.col("b.group")) & _may_be_similar("a", "b"))
     return near.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-        F.count("*").alias("met"), F.first(F.least("a.k", "b.k")).alias("k"),
-        F.first(differ).alias("differ")).where("met >= k").select("a", "b", "differ")
+        F.count("*").alias("met"), F.first(F.least("a.k", "b.k")).alias("k")).where("met >= k").select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,15 +246,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     described = cut_lineage(_describe(docs))
     some = cut_lineage(_screen(described))
     sets = cut_lineage(_whole_sets(docs.join(some, "doc_id", "left_semi")))
-    pairs = cut_lineage(_candidates(sets))
-
-    nearest = pairs.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
-    first = cut_lineage(_similar(nearest, sets))
-    reached = components(first)
-    of = lambda side: reached.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    groups = components(first.union(_similar(apart, sets)))
+    prefixes = cut_lineage(_prefixes(sets))
+    first = cut_lineage(_similar(_neighbours(prefixes), sets))
+    rest = _similar(_candidates(prefixes, components(first)), sets)
+    groups = components(first.union(rest))
 
     classes = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("id"))
     classes = classes.join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
