@@ -131,8 +131,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     usable = lambda df: df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
         "vec_id", whole.alias("v"))
     data, asked = cut_lineage(usable(vectors)), cut_lineage(usable(queries))
-    n, width = data.agg(F.count("*"), F.max(F.size("v"))).first()
-    n_asked = asked.count()
+    (n, longest), (n_asked, longest_asked) = [
+        df.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first() for df in (data, asked)]
+    width = max(longest, longest_asked)
     groups = _blocks(asked, QUERIES_PER_BLOCK, n_asked).select(F.col("block").alias("group"), F.col("rows").alias("asked"))
     blocks = _blocks(data, ROWS_PER_BLOCK, n)
     last = n // ROWS_PER_BLOCK
