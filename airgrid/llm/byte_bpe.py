@@ -38,8 +38,8 @@ SPLIT = regex.compile(
     .replace(r"[^\s", "[^" + WHITE_SPACE).replace(r"\S", "[^" + WHITE_SPACE + "]")
     .replace(r"\s", "[" + WHITE_SPACE + "]"))
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STATES = 400_000
-MOST_PARTS = 400_000
+MOST_STATES = 300_000
+MOST_PARTS = 300_000
 NEVER = 1 << 60
 
 
@@ -142,18 +142,20 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are certain by then."""
-        walks, certain, fits = [], (), self.fits
+        walks, certain, shortest = [], (), NEVER
+        next_node, token_at, fits = self.next_node, self.token_at, self.fits
         for before, node, held in self.states[state]:
-            node = self.next_node.get(node << 8 | byte)
+            node = next_node.get(node << 8 | byte)
             if node is None:
                 continue
             walks.append((before, node, held))
-            token = self.token_at.get(node)
+            shortest = min(shortest, len(held))
+            token = token_at.get(node)
             if token is not None:
                 fit = fits.get(before << 20 | token)
                 if self._fit(before, token) if fit is None else fit:
                     walks.append((token, 0, (*held, token)))
-        if all(held for _, _, held in walks):
+        if shortest:
             certain = os.path.commonprefix([held for _, _, held in walks])
             walks = [(before, node, held[len(certain):]) for before, node, held in walks]
         after = tuple(walks)
@@ -178,7 +180,7 @@ class Transducer:
 
 
 class Tokenizer:
-    """Splits texts, encodes each part, and decodes; what was met before is looked up."""
+    """Splits texts and encodes each part; what was met before is looked up."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
@@ -206,12 +208,13 @@ class Tokenizer:
             return list(self._encode(text))
         return list(chain(self._encode(first), *found))
 
-    def decode(self, ids: Iterable[int], size: int = 4096) -> Iterator[str]:
-        """The text in pieces; bytes that are no UTF-8 become U+FFFD."""
-        decoder, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
-        while part := list(islice(ids, size)):
-            yield decoder.decode(b"".join(map(self.transducer.tokens.__getitem__, part)))
-        yield decoder.decode(b"", final=True)
+
+def decode(tokens: dict[int, bytes], ids: Iterable[int], size: int = 4096) -> Iterator[str]:
+    """The text of ``ids`` in pieces; bytes that are no UTF-8 become U+FFFD."""
+    decoder, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
+    while part := list(islice(ids, size)):
+        yield decoder.decode(b"".join(map(tokens.__getitem__, part)))
+    yield decoder.decode(b"", final=True)
 
 
 @lru_cache(maxsize=1)
@@ -250,10 +253,9 @@ def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame
     types = {c: encoded.schema[c].dataType.simpleString() for c in kept} | {"text": "string"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(lines.value)
+        tokens = {rank: token for token, rank in read_ranks(lines.value).items()}
         for batch in batches:
-            texts = ["".join(tokenizer.decode(ids.as_py() or []))
-                     for ids in batch.column("ids")]
+            texts = ["".join(decode(tokens, ids.as_py() or [])) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in kept] + [pa.array(texts, pa.string())], list(types))
 
@@ -262,31 +264,28 @@ def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the tokens and of the decoded text, for each stored document."""
-    tokens = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"))
-    return digest_tokens(tokens)
+    return digest_tokens(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
-def digest_tokens(encoded: DataFrame, folder: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of the column ``ids``."""
-    lines = _shared(encoded.sparkSession, folder)
+def digest_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens, ids_sha256, decoded_sha256`` in place of ``text``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(lines.value)
-        for batch in batches:
-            columns = batch.column("doc_id"), batch.column("ids")
-            rows = []
-            for ids in columns[1].to_pylist():
-                ids = ids or []
-                text = hashlib.sha256()
-                for part in tokenizer.decode(ids):
-                    text.update(part.encode())
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                             text.hexdigest()))
-            n, by_id, by_text = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [columns[0], pa.array(n, pa.int64()), pa.array(by_id, pa.string()),
-                 pa.array(by_text, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    Each text is encoded and its tokens are decoded again in one go, so that the tokens, which
+    take more room than the texts, need not be moved.
+    """
+    lines = _shared(docs.sparkSession, folder)
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> list[pa.Array]:
+        tokenizer = _tokenizer(lines.value)
+        tokens, rows = tokenizer.transducer.tokens, []
+        for text in texts.to_pylist():
+            ids, back = tokenizer.encode(text), hashlib.sha256()
+            for part in decode(tokens, ids):
+                back.update(part.encode())
+            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                         back.hexdigest()))
+        kinds = pa.int64(), pa.string(), pa.string()
+        return [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+
+    return map_texts(docs, "text", {"n_tokens": "long", "ids_sha256": "string",
+                                    "decoded_sha256": "string"}, digests)
