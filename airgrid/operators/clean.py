@@ -1,18 +1,8 @@
 """Cleaning of readings: gap filling, clamping, empty-row removal, ordering, dedup, routing.
 
-Gap filling is sequential within a station, but it is not run as one window
-per station: a station with a long history (or a third of all rows) would
-then sit in one task.  Rows are cut into (station, week) buckets instead.
-
-1. Within each bucket a window numbers the rows and finds the nearest present
-   value before and after each row (one sort per direction).
-2. A summary with one row per bucket (row count, first and last present value
-   per measure) is scanned per station in bucket order to give each bucket its
-   row offset and the nearest present values in earlier and later buckets.
-   The summary is tiny compared with the rows (52 rows per station-year).
-3. The summary is joined back on (station, bucket), completing every row's
-   neighbours with global row positions, so distances count rows exactly as
-   one station-wide numbering would.
+Gap filling looks along one station's rows.  The table is hourly, about 8,760 rows
+a year, so a station stays small however many stations there are, and one window
+per station needs one shuffle.
 
 Rows with equal station and ts are ordered by their measure values (NULLs
 first) so that the result does not depend on the input order.
@@ -30,16 +20,9 @@ from airgrid.functions.calendar import year_bounds
 from airgrid.operators.filters import any_measure_present, clip_measures
 from airgrid.operators.sql_common import READINGS_CTE
 
-MICROS_PER_WEEK = 7 * 86_400_000_000
-_B = "_bucket"
 _I = "_i"
 
 
-def _bucket(ts: Column) -> Column:
-    m = F.unix_micros(ts)
-    return ((m - F.pmod(m, F.lit(MICROS_PER_WEEK))) / F.lit(MICROS_PER_WEEK)).cast("long")
-
-
 def _row_order(measures: Sequence[str], order: str) -> list[Column]:
     return [F.col(order).asc()] + [F.col(m).asc_nulls_first() for m in measures]
 
@@ -51,76 +34,21 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
     Output columns: ``_i`` (1-based row position within ``key`` by ``order``)
     and, per measure, ``_pi_<m>``/``_px_<m>`` (position and value of the
     previous present row, the row itself when present) and ``_ni_<m>``/
-    ``_nx_<m>`` (the next one); NULL when there is none.  Works in bounded
-    (key, week) buckets; see the module docs.  The columns are flat scalars so
-    that the fill expressions stay small enough for whole-stage code generation.
+    ``_nx_<m>`` (the next one); NULL when there is none.  The columns are flat
+    scalars so that the fill expressions stay small enough for whole-stage code
+    generation.
     """
-    rows = df.withColumn(_B, _bucket(F.col(order)))
-    ordering = _row_order(measures, order)
-    w = Window.partitionBy(key, _B).orderBy(*ordering)
-    rows = rows.withColumn("_li", F.row_number().over(w))
-    run_fwd = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_desc = Window.partitionBy(key, _B).orderBy(F.col("_li").desc())
-    run_bwd = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def own_i(m):
-        return F.when(F.col(m).isNotNull(), F.col("_li"))
-
-    rows = rows.select(
-        "*",
-        *[F.last(own_i(m), ignorenulls=True).over(run_fwd).alias(f"_lpi_{m}") for m in measures],
-        *[F.last(m, ignorenulls=True).over(run_fwd).alias(f"_lpx_{m}") for m in measures])
-    rows = rows.select(
-        "*",
-        *[F.last(own_i(m), ignorenulls=True).over(run_bwd).alias(f"_lni_{m}") for m in measures],
-        *[F.last(m, ignorenulls=True).over(run_bwd).alias(f"_lnx_{m}") for m in measures])
-
-    # One summary row per (key, bucket): size, first and last present value per measure.
-    def own(m):
-        return F.when(F.col(m).isNotNull(), F.struct(F.col("_li").alias("i"), F.col(m).alias("x")))
-
-    summary = rows.groupBy(key, _B).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.min(own(m)).alias(f"_first_{m}") for m in measures],
-        *[F.max(own(m)).alias(f"_last_{m}") for m in measures],
-    )
-    wb = Window.partitionBy(key).orderBy(_B)
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    wb_desc = Window.partitionBy(key).orderBy(F.col(_B).desc())
-    after = wb_desc.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-
-    def shifted(c):
-        return F.when(c.isNotNull(), F.struct((c["i"] + F.col("_off")).alias("i"),
-                                              c["x"].alias("x")))
-
-    summary = summary.select(
-        key, _B, "_off",
-        *[F.last(shifted(F.col(f"_last_{m}")), ignorenulls=True).over(before).alias(f"_sp_{m}")
-          for m in measures],
-        *[F.last(shifted(F.col(f"_first_{m}")), ignorenulls=True).over(after).alias(f"_sn_{m}")
-          for m in measures],
-    )
-    summary = summary.select(
-        key, _B, "_off",
-        *[F.col(f"_sp_{m}.i").alias(f"_spi_{m}") for m in measures],
-        *[F.col(f"_sp_{m}.x").alias(f"_spx_{m}") for m in measures],
-        *[F.col(f"_sn_{m}.i").alias(f"_sni_{m}") for m in measures],
-        *[F.col(f"_sn_{m}.x").alias(f"_snx_{m}") for m in measures],
-    )
-    joined = rows.join(summary, [key, _B], "inner")
-    off = F.col("_off")
-    out = joined.select(
-        *df.columns,
-        (off + F.col("_li")).alias(_I),
-        *[F.coalesce(off + F.col(f"_lpi_{m}"), F.col(f"_spi_{m}")).alias(f"_pi_{m}")
-          for m in measures],
-        *[F.coalesce(F.col(f"_lpx_{m}"), F.col(f"_spx_{m}")).alias(f"_px_{m}") for m in measures],
-        *[F.coalesce(off + F.col(f"_lni_{m}"), F.col(f"_sni_{m}")).alias(f"_ni_{m}")
-          for m in measures],
-        *[F.coalesce(F.col(f"_lnx_{m}"), F.col(f"_snx_{m}")).alias(f"_nx_{m}") for m in measures],
-    )
-    return out
+    forward = Window.partitionBy(key).orderBy(*_row_order(measures, order))
+    rows = df.withColumn(_I, F.row_number().over(forward))
+    for side, by in (("p", F.col(_I).asc()), ("n", F.col(_I).desc())):
+        upto = Window.partitionBy(key).orderBy(by).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        rows = rows.select(
+            "*",
+            *[F.last(F.when(F.col(m).isNotNull(), F.col(_I)), ignorenulls=True).over(upto)
+              .alias(f"_{side}i_{m}") for m in measures],
+            *[F.last(m, ignorenulls=True).over(upto).alias(f"_{side}x_{m}") for m in measures])
+    return rows
 
 
 def _linear(m: str) -> Column:
@@ -184,13 +112,18 @@ def clean_readings(readings: DataFrame, limit: int = INTERPOLATION_LIMIT) -> Dat
     return clip_measures(out)
 
 
-def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows before and after cleaning, rows lost and the percentage kept."""
-    nb = before.select(F.count(F.lit(1))).scalar()
-    na = after.select(F.count(F.lit(1))).scalar()
-    return before.sparkSession.range(1).select(
-        nb.alias("rows_before"), na.alias("rows_after"), (nb - na).alias("rows_lost"),
-        F.try_divide(100.0 * na, nb).alias("pct_kept"))
+def retention_report(readings: DataFrame) -> DataFrame:
+    """Rows before and after cleaning, rows lost and the percentage kept.
+
+    Cleaning keeps a row exactly when its station has any present value.
+    """
+    stations = readings.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(any_measure_present()).alias("kept"))
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    kept = F.coalesce(F.sum(F.when(F.col("kept"), F.col("n"))), F.lit(0))
+    return stations.agg(total.alias("rows_before"), kept.alias("rows_after")).select(
+        "*", (F.col("rows_before") - F.col("rows_after")).alias("rows_lost"),
+        F.try_divide(100.0 * F.col("rows_after"), F.col("rows_before")).alias("pct_kept"))
 
 
 def sort_readings(readings: DataFrame) -> DataFrame:

@@ -1,41 +1,29 @@
-"""Coverage of the hourly record: where a station's readings stop and resume.
-
-A station's previous reading is found in (station, week) buckets: ``lag``
-within a bucket, and for a bucket's first row the latest hour of the nearest
-earlier bucket, taken from a summary with one row per station-week.  So a
-station with a very long history is spread over many tasks.
-"""
+"""Runs of hours: where a station's readings stop and resume, and where they stay high."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airgrid.config import HEALTH_THRESHOLD, YEAR
 from airgrid.functions.calendar import MICROS_PER_HOUR, utc_hour_start
-from airgrid.operators.clean import _bucket
+from airgrid.operators import filters
 
 
-def station_outages(readings: DataFrame, min_hours: int = 1) -> DataFrame:
+def station_outages(readings: DataFrame, min_hours: int = 1, year: int = YEAR) -> DataFrame:
     """Runs of consecutive hours without any reading, per station.
 
     One row per gap of at least ``min_hours`` missing hours between two hours
     that have readings: ``gap_start`` and ``gap_end`` are the first and last
     missing hour starts (UTC), ``missing_hours`` their number.  Repeated rows
     of one hour count once; hours before the first or after the last reading
-    are not gaps.
+    are not gaps.  Rows outside ``year`` are left out, as one stray time would
+    make a gap of months.
     """
-    hours = (readings.select("station_id", utc_hour_start("ts").alias("h")).distinct()
-             .withColumn("_b", _bucket(F.col("h"))))
-    w = Window.partitionBy("station_id", "_b").orderBy("h")
-    local = hours.withColumn("_prev", F.lag("h").over(w))
-    last_in_bucket = hours.groupBy("station_id", "_b").agg(F.max("h").alias("_last"))
-    wb = Window.partitionBy("station_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_in_bucket.select("station_id", "_b",
-                                    F.max("_last").over(wb).alias("_before"))
-    joined = local.join(carried, ["station_id", "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    steps = (F.unix_micros("h") - F.unix_micros(prev)) / F.lit(MICROS_PER_HOUR)
-    gaps = joined.select("station_id", "h", prev.alias("_p"), (steps - 1).cast("long").alias("n"))
+    hours = filters.year_filter(readings, year).select("station_id", utc_hour_start("ts").alias("h")).distinct()
+    before = F.lag("h").over(Window.partitionBy("station_id").orderBy("h"))
+    steps = (F.unix_micros("h") - F.unix_micros("_p")) / F.lit(MICROS_PER_HOUR)
+    gaps = hours.withColumn("_p", before).select("station_id", "h", "_p", (steps - 1).cast("long").alias("n"))
     return (gaps.filter(F.col("n") >= min_hours)
             .select("station_id",
                     F.timestamp_micros(F.unix_micros("_p") + F.lit(MICROS_PER_HOUR)).alias("gap_start"),
@@ -43,11 +31,43 @@ def station_outages(readings: DataFrame, min_hours: int = 1) -> DataFrame:
                     F.col("n").alias("missing_hours")))
 
 
+def exceedance_streaks(readings: DataFrame, threshold: float = HEALTH_THRESHOLD) -> DataFrame:
+    """Each station's longest run of consecutive hours with a PM2.5 value above ``threshold``.
+
+    ``longest_hours`` with the starts of its first and last hour; the earliest of equally long
+    runs, and 0 without times for a station that never exceeds.
+    """
+    high = readings.filter(F.col("pm25") > threshold).select(
+        "station_id", (F.unix_micros(utc_hour_start("ts")) / F.lit(MICROS_PER_HOUR)).cast("long").alias("h"))
+    # Within a run the hour and its position rise together, so their difference stays.
+    run = F.col("h") - F.row_number().over(Window.partitionBy("station_id").orderBy("h"))
+    runs = high.distinct().withColumn("run", run).groupBy("station_id", "run").agg(
+        F.count(F.lit(1)).alias("n"), (-F.min("h")).alias("first"))
+    best = runs.groupBy("station_id").agg(F.max(F.struct("n", "first")).alias("b"))
+    at = lambda hour: F.timestamp_micros(hour * F.lit(MICROS_PER_HOUR))
+    return readings.select("station_id").distinct().join(best, "station_id", "left").select(
+        "station_id", F.coalesce("b.n", F.lit(0)).cast("long").alias("longest_hours"),
+        at(-F.col("b.first")).alias("streak_start"),
+        at(F.col("b.n") - F.col("b.first") - 1).alias("streak_end"))
+
+
 STATION_OUTAGES_SQL = """
-WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', timezone('UTC', ts)) AS h FROM readings),
+WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', timezone('UTC', ts)) AS h FROM readings
+           WHERE ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
 p AS (SELECT station_id, h, lag(h) OVER (PARTITION BY station_id ORDER BY h) AS p FROM h),
 g AS (SELECT station_id, p, h, CAST(epoch(h - p) / 3600 AS BIGINT) - 1 AS n FROM p WHERE p IS NOT NULL)
 SELECT station_id, timezone('UTC', p + INTERVAL 1 HOUR) AS gap_start,
        timezone('UTC', h - INTERVAL 1 HOUR) AS gap_end, n AS missing_hours
 FROM g WHERE n >= 1
 """
+
+EXCEEDANCE_STREAKS_SQL = """
+WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', timezone('UTC', ts)) AS h FROM readings
+           WHERE pm25 > 35 AND NOT isnan(pm25)),
+r AS (SELECT *, h - row_number() OVER (PARTITION BY station_id ORDER BY h) * INTERVAL 1 HOUR AS run FROM h),
+g AS (SELECT station_id, count(*) AS n, min(h) AS a, max(h) AS b FROM r GROUP BY station_id, run),
+t AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY n DESC, a) AS k FROM g)
+SELECT s.station_id, coalesce(n, 0) AS longest_hours, timezone('UTC', a) AS streak_start,
+       timezone('UTC', b) AS streak_end
+FROM (SELECT DISTINCT station_id FROM readings) s LEFT JOIN t ON t.station_id = s.station_id AND k = 1
+"""

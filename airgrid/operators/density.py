@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.bands import bin_of, severity_band
@@ -100,7 +100,8 @@ def kde_inputs(readings: DataFrame, cap: float = KDE_CAP) -> DataFrame:
     counts = value_counts(readings)
     first = counts.groupBy("station_id").agg(
         F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("_mean"),
-        F.max("v").alias("_max"))
+        F.min("v").alias("_min"),
+        F.max("v").alias("_max")).filter("_min < _max")
     second = (counts.join(first, "station_id").groupBy("station_id", "n", "_max")
               .agg(F.sum(F.col("c") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss")))
     stats = (second.filter(F.col("n") >= 2)
@@ -145,12 +146,15 @@ def kde_curve(readings: DataFrame) -> DataFrame:
 def kde_modes(curve: DataFrame, min_share: float = 0.05, distance: int = 30) -> DataFrame:
     """Density peaks of at least ``min_share`` of the station's highest density,
     at least ``distance`` grid steps apart (greedy from the highest)."""
-    peaks = run_peaks(curve, ["station_id"], "j", "density")
-    top = curve.groupBy("station_id").agg(F.max("density").alias("_d"))
-    cands = peaks.join(top, "station_id").filter(F.col("density") >= min_share * F.col("_d"))
-    kept = keep_separated(cands, ["station_id"], "j", "density", distance)
-    xs = curve.select("station_id", "j", "x")
-    return kept.join(xs, ["station_id", "j"]).select("station_id", "rank", "j", "x", "density")
+    station = Window.partitionBy("station_id")
+    # The highest density and the top of the grid are the same for a whole curve.
+    marked = curve.select("station_id", F.max("density").over(station).alias("_d"),
+                          F.max("x").over(station).alias("_hi"), "j", "density")
+    peaks = run_peaks(marked, ["station_id", "_d", "_hi"], "j", "density")
+    high = peaks.filter(F.col("density") >= min_share * F.col("_d"))
+    kept = keep_separated(high, ["station_id", "_hi"], "j", "density", distance)
+    x = F.col("j") * F.col("_hi") / (GRID_POINTS - 1)
+    return kept.select("station_id", "rank", "j", x.alias("x"), "density")
 
 
 def _bins_sql(where: str, extra: str) -> str:

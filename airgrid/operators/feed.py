@@ -165,8 +165,11 @@ FROM sensor_feed
 
 
 def coverage_daily(latest: DataFrame) -> DataFrame:
-    """Per sensor and UTC day: present latest values, hours holding one, and that share of 24."""
-    present = latest.filter(F.col("value").isNotNull())
+    """Per sensor and UTC day: latest values, hours holding one, and that share of 24.
+
+    Missing values and error codes do not count, so a broken sensor shows.
+    """
+    present = latest.filter(F.col("value") != ERROR_CODE)
     hours = F.count_distinct(utc_hour_start("ts"))
     return (present.groupBy("sensor_id", utc_date("ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("values"), hours.alias("hours"),
@@ -177,5 +180,5 @@ FEED_COVERAGE_DAILY_SQL = f"""WITH {LATEST_VALUES_SQL_CTE}
 SELECT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS date, count(*) AS values,
        count(DISTINCT date_trunc('hour', timezone('UTC', ts))) AS hours,
        100.0 * count(DISTINCT date_trunc('hour', timezone('UTC', ts))) / 24 AS coverage_pct
-FROM lv WHERE value IS NOT NULL GROUP BY ALL
+FROM lv WHERE value <> -999 GROUP BY ALL
 """

@@ -17,7 +17,7 @@ from airgrid.functions.calendar import MICROS_PER_HOUR, utc_hour_start, year_bou
 from airgrid.functions.parameters import raw_parameter_text, resolve_measure
 from airgrid.functions.values import parse_number_text
 
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -47,33 +47,16 @@ def normalize_parameters(sensors: DataFrame) -> DataFrame:
             .filter(F.col("measure").isNotNull()).distinct())
 
 
-def _results(v: Column) -> Column:
-    return F.try_variant_get(v, "$.results", "array<variant>")
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread archived pages over the cluster before parsing them.
-
-    Parsing JSON is the costly step of the ingest.  A small archive in a few
-    large files scans as fewer partitions than there are cores; it is then
-    repartitioned (a shuffle of the raw pages) so that every core parses.  A
-    large archive already scans as many splits and is left as it is.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``_results``: the results array of a readable body, else NULL."""
-    return spread(pages).withColumn("_results", _results(F.try_parse_json("body")))
-
+    """Pages with ``_results``: the results array of a readable body, else NULL.
 
-def corrupt_pages(pages: DataFrame) -> DataFrame:
-    """(sensor_id, page, status) of bodies that are not a JSON object with a results array."""
-    return (parsed_pages(pages).filter(F.col("_results").isNull())
-            .select("sensor_id", "page", "status"))
+    The parser ignores text after a value, so the body is parsed as the only element of an
+    array; a body with more after its object is then unreadable.
+    """
+    body = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    alone = F.try_variant_get(body, "$[1]", "variant").isNull()
+    results = F.try_variant_get(body, "$[0].results", "array<variant>")
+    return pages.withColumn("_results", F.when(alone, results))
 
 
 def _value_number(e: Column) -> Column:
@@ -110,10 +93,17 @@ def result_rows(pages: DataFrame) -> DataFrame:
 
 def scan_measurement_pages(pages: DataFrame) -> DataFrame:
     """Flattened results: JSON-number value (strings and nulls give NULL) and time text."""
-    r = result_rows(pages)
-    return r.select("sensor_id", "page", F.col("position").cast("int").alias("position"),
-                    _value_number(F.col("_e")).alias("value"),
-                    _datetime_from(F.col("_e")).alias("datetime_from"))
+    return scan_with_corrupt_pages(pages).filter("not corrupt").select(
+        "sensor_id", "page", "position", "value", "datetime_from")
+
+
+def scan_with_corrupt_pages(pages: DataFrame) -> DataFrame:
+    """Flattened results, and one row with ``corrupt`` set for each unreadable body."""
+    p = parsed_pages(pages).select("sensor_id", "page", "status", F.isnull("_results").alias("corrupt"),
+                                   F.posexplode_outer("_results").alias("position", "_e"))
+    return p.filter(F.col("corrupt") | F.col("position").isNotNull()).select(
+        "sensor_id", "page", "status", "corrupt", F.col("position").cast("int").alias("position"),
+        _value_number(F.col("_e")).alias("value"), _datetime_from(F.col("_e")).alias("datetime_from"))
 
 
 def coerce_numeric(pages: DataFrame) -> DataFrame:
@@ -138,7 +128,12 @@ def page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     below it is missing; a running minimum carries the first bad page
     forward.  The window holds one sensor's pages (a few per sensor).
     """
-    p = parsed_pages(pages).withColumn("n_results", F.size("_results"))
+    return _audited(parsed_pages(pages), cap).select(
+        "sensor_id", "page", "status", F.col("n_results").cast("int").alias("n_results"), "accepted")
+
+
+def _audited(parsed: DataFrame, cap: int) -> DataFrame:
+    p = parsed.withColumn("n_results", F.size("_results"))
     p = p.withColumn("n_results", F.when(F.col("_results").isNotNull(), F.col("n_results")))
     good = ((F.col("status") == 200) & F.coalesce(F.col("n_results") >= 1, F.lit(False))).cast("int")
     w = Window.partitionBy("sensor_id").orderBy("page")
@@ -147,8 +142,7 @@ def page_audit(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
                        "_rank": F.dense_rank().over(w)})
     accepted = ((F.col("page") <= cap) & (F.col("_rank") == F.col("page"))
                 & (F.col("_good_so_far") == 1))
-    return p.select("sensor_id", "page", "status", F.col("n_results").cast("int").alias("n_results"),
-                    accepted.alias("accepted"))
+    return p.withColumn("accepted", accepted)
 
 
 def long_measurements(locations: DataFrame, pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
@@ -158,8 +152,10 @@ def long_measurements(locations: DataFrame, pages: DataFrame, cap: int = PAGE_CA
     when its measured size allows, and adaptive execution splits a very busy
     sensor's results otherwise.
     """
-    accepted = page_audit(pages, cap).filter("accepted").select("sensor_id", "page")
-    results = result_rows(pages.join(accepted, ["sensor_id", "page"], "left_semi"))
+    # Pages are dealt by sensor before they are parsed, so the audit needs no other shuffle.
+    first = parsed_pages(pages.filter(F.col("page") <= cap).repartition("sensor_id"))
+    results = _audited(first, cap).filter("accepted").select(
+        "sensor_id", "page", F.posexplode("_results").alias("position", "_e"))
     values = results.select(
         "sensor_id", "page", F.col("position").cast("int").alias("position"),
         parse_instant(_datetime_from(F.col("_e"))).alias("ts"),

@@ -92,8 +92,13 @@ class PcaFit:
         return [100.0 * e / total if total else float("nan") for e in self.eigenvalues[:2]]
 
 
+#: Loadings closer than this are equal up to rounding.
+TIE = 1e-9
+
+
 def _sign(v: np.ndarray) -> np.ndarray:
-    i = int(np.argmax(np.abs(v)))  # first index on ties: the earlier measure
+    size = np.abs(v)
+    i = int(np.argmax(size > size.max() - TIE))  # on ties the earlier measure
     return v if v[i] >= 0 else -v
 
 
@@ -158,7 +163,7 @@ def biplot_vectors(scores: DataFrame, loadings: DataFrame, stretch: float = 0.85
 def top_loadings(loadings: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` measures by |loading| per component, ties to the earlier measure."""
     order = F.array_position(F.array(*[F.lit(m) for m in MEASURES]), F.col("measure"))
-    w = Window.partitionBy("component").orderBy(F.abs("loading").desc(), order)
+    w = Window.partitionBy("component").orderBy(F.round(F.abs("loading"), 9).desc(), order)
     return (loadings.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
             .select("component", F.col("rank").cast("int").alias("rank"), "measure", "loading"))
 

@@ -40,64 +40,29 @@ SPECTRUM_SCHEMA = (f"{SERIES} string, n long, k int, frequency double, period_ho
                    "power double")
 
 
-# Longest series transformed whole in one task; longer ones are transformed distributed.
-MAX_GROUP = 4_000_000
-
-
-def spectrum(series: DataFrame, key: str | None, time: str, value: str,
-             max_group: int = MAX_GROUP) -> DataFrame:
+def spectrum(series: DataFrame, key: str | None, time: str, value: str) -> DataFrame:
     """Power spectrum of each keyed series: rows (series, n, k, frequency, period_hours, power).
 
     ``power[k] = |sum_j (x_j - mean) exp(-2 pi i j k / n)|^2`` for k = 0..floor(n/2);
-    values are taken one step apart in ``time`` order, even across gaps.  A
-    series of at most ``max_group`` values is transformed in one grouped
-    pandas function; a longer one by the distributed exact transform of
-    ``airgrid.operators.fourier``.
+    values are taken one step apart in ``time`` order, even across gaps.
     """
     sid = F.col(key).cast("string") if key else F.lit("network")
     # Time goes to pandas as epoch microseconds, so the order never depends on the
     # session time zone (no repeated local hour at a daylight-saving change).
     rows = series.filter(F.col(value).isNotNull()).select(
         sid.alias(SERIES), F.unix_micros(F.col(time)).alias("_t"), F.col(value).alias("_x"))
-    lengths = rows.groupBy(SERIES).agg(F.count(F.lit(1)).alias("_len"))
-    long_lengths = sorted(r["_len"] for r in
-                          lengths.filter(F.col("_len") > max_group).select("_len").distinct()
-                          .collect())
-    small = rows.join(lengths.filter(F.col("_len") <= max_group), SERIES, "left_semi") \
-        if long_lengths else rows
-    out = small.groupBy(SERIES).applyInPandas(_spectrum_group, schema=SPECTRUM_SCHEMA)
-    for n in long_lengths:
-        out = out.unionByName(_long_spectrum(rows, lengths, n))
+    out = rows.groupBy(SERIES).applyInPandas(_spectrum_group, schema=SPECTRUM_SCHEMA)
     return out.withColumn("period_hours", F.nanvl("period_hours", F.lit(None).cast("double")))
 
 
-def _long_spectrum(rows: DataFrame, lengths: DataFrame, n: int) -> DataFrame:
-    """Spectra of the series of exactly ``n`` values, without holding one in a task."""
-    from airgrid.operators.fourier import dft_long
-    from airgrid.operators.ordering import sequence_number
-
-    chosen = rows.join(lengths.filter(F.col("_len") == n), SERIES, "left_semi")
-    seq = sequence_number(chosen, [F.col(SERIES), F.col("_t"), F.col("_x")], "_seq")
-    start = seq.groupBy(SERIES).agg(F.min("_seq").alias("_s"), F.avg("_x").alias("_m"))
-    values = seq.join(start, SERIES).select(
-        SERIES, (F.col("_seq") - F.col("_s")).alias("idx"), (F.col("_x") - F.col("_m")).alias("x"))
-    dft = dft_long(values, n).filter(F.col("idx") <= n // 2)
-    k = F.col("idx")
-    return dft.select(
-        SERIES, F.lit(n).cast("long").alias("n"), k.cast("int").alias("k"),
-        (k / n).alias("frequency"),
-        F.when(k > 0, F.lit(n) / k).alias("period_hours"),
-        F.when(k == 0, F.lit(0.0)).otherwise(F.col("re") ** 2 + F.col("im") ** 2).alias("power"))
-
-
 def spectral_peaks(spec: DataFrame, quantile: float = 0.95) -> DataFrame:
     """Local maxima (k >= 1, both neighbours lower) with power >= the series' quantile."""
-    positive = spec.filter(F.col("k") >= 1)
-    t = positive.groupBy(SERIES).agg(F.percentile("power", quantile).alias("_t"))
-    peaks = run_peaks(positive.select(SERIES, "k", "power"), [SERIES], "k", "power")
-    periods = spec.select(SERIES, "k", "period_hours")
-    return (peaks.join(t, SERIES).filter(F.col("power") >= F.col("_t"))
-            .join(periods, [SERIES, "k"]).select(SERIES, "k", "period_hours", "power"))
+    level = F.percentile("power", quantile).over(Window.partitionBy(SERIES))
+    positive = spec.filter(F.col("k") >= 1).select(SERIES, "n", level.alias("_t"), "k", "power")
+    # The length and the level are the same for a whole series, so they can be part of its key.
+    peaks = run_peaks(positive, [SERIES, "n", "_t"], "k", "power")
+    return peaks.filter(F.col("power") >= F.col("_t")).select(
+        SERIES, "k", (F.col("n") / F.col("k")).alias("period_hours"), "power")
 
 
 def top_periods(peaks: DataFrame, top: int = 10) -> DataFrame:
@@ -151,7 +116,8 @@ def network_cycle_flags(readings: DataFrame) -> DataFrame:
 def station_cycle_flags(readings: DataFrame) -> DataFrame:
     """Daily and monthly cycle detection on every station's own PM2.5 series at once."""
     spec = spectrum(readings, "station_id", "ts", "pm25")
-    keys = spec.filter(F.col("k") == 0).select(SERIES, "n")
+    keys = readings.filter(F.col("pm25").isNotNull()).groupBy(
+        F.col("station_id").alias(SERIES)).agg(F.count(F.lit(1)).alias("n"))
     flags = cycle_flags(keys, top_periods(spectral_peaks(spec)))
     return flags.select(F.col(SERIES).alias("station_id"), "n", "daily_cycle", "monthly_cycle")
 

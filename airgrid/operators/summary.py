@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrid.config import HAZARD_THRESHOLD, HEALTH_THRESHOLD, INDUSTRIAL, MEASURES
+from airgrid.config import ERROR_CODE, HAZARD_THRESHOLD, HEALTH_THRESHOLD, INDUSTRIAL, MEASURES
 from airgrid.operators.sql_common import READINGS_CTE
 
 
@@ -114,28 +114,22 @@ SELECT zone, count(*) AS rows, count(DISTINCT station_id) AS stations FROM readi
 def describe_measures(readings: DataFrame, measures=MEASURES) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each measure.
 
-    One aggregation pass computes all six summaries side by side; the single
-    result row is then turned into one row per measure.
+    Equal values are counted first; values have two decimals, so the summaries
+    are made from few counts and not from all rows.
     """
-    aggs = []
-    for m in measures:
-        c = F.col(m)
-        q = F.percentile(c, [0.25, 0.5, 0.75])
-        aggs.append(F.struct(
-            F.lit(m).alias("measure"),
-            F.count(c).alias("count"),
-            F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"),
-            F.min(c).alias("min"),
-            q.alias("q"),
-            F.max(c).alias("max"),
-        ).alias(m))
-    wide = readings.agg(*aggs)
-    long = wide.select(F.inline(F.array(*[F.col(m) for m in measures])))
-    return long.select(
-        "measure", "count", "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
-        "max")
+    named = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in measures])
+    counts = readings.select(F.inline(named)).filter(F.col("v").isNotNull()).groupBy("measure", "v").agg(
+        F.count(F.lit(1)).alias("c"))
+    v, c = F.col("v"), F.col("c")
+    n, mean = F.sum("c"), F.sum(v * c) / F.sum("c")
+    found = counts.groupBy("measure").agg(
+        n.alias("count"), mean.alias("mean"),
+        F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), F.sum(v * v * c) - n * mean * mean) / (n - 1))).alias("std"),
+        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75], c).alias("q"), F.max("v").alias("max"))
+    every = readings.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return every.join(found, "measure", "left").select(
+        "measure", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 DESCRIBE_MEASURES_SQL = f"""
@@ -209,14 +203,16 @@ def regional_daily_trend(readings: DataFrame, days: int = 7) -> DataFrame:
     """Per region and day: mean PM2.5 over the region's readings, and its rolling mean.
 
     ``rolling_mean`` averages the daily means of the ``days`` calendar days
-    ending on that day (days without readings are skipped, not zero).  The
+    ending on that day (days without readings are skipped, not zero).  Error
+    codes are left out.  The
     window holds one region's days (a few hundred per year), not its readings.
     """
     from pyspark.sql import Window
 
     daily = (readings.filter(F.col("region").isNotNull())
              .groupBy("region", "date")
-             .agg(F.avg("pm25").alias("pm25_mean"), F.count(F.lit(1)).alias("rows")))
+             .agg(F.avg(F.when(F.col("pm25") != ERROR_CODE, F.col("pm25"))).alias("pm25_mean"),
+                  F.count(F.lit(1)).alias("rows")))
     w = (Window.partitionBy("region").orderBy(F.unix_date("date"))
          .rangeBetween(-(days - 1), Window.currentRow))
     return daily.select("region", "date", "rows", "pm25_mean",
@@ -225,7 +221,7 @@ def regional_daily_trend(readings: DataFrame, days: int = 7) -> DataFrame:
 
 REGIONAL_DAILY_TREND_SQL = f"""
 WITH {READINGS_CTE},
-d AS (SELECT region, date, avg(pm25) AS pm25_mean, count(*) AS rows
+d AS (SELECT region, date, avg(CASE WHEN pm25 <> -999 THEN pm25 END) AS pm25_mean, count(*) AS rows
       FROM r WHERE region IS NOT NULL GROUP BY region, date)
 SELECT region, date, rows, pm25_mean,
        avg(pm25_mean) OVER (PARTITION BY region ORDER BY date

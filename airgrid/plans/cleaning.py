@@ -7,20 +7,15 @@ result a caller sees is what was committed.
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators import clean
-from airgrid.session import store_path
+from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_readings, read_table, table_path
 from airgrid.streaming.incremental import incremental_readings as _incremental
 
-log = logging.getLogger(__name__)
-
 
 def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return clean.interpolate_gaps(read_readings(spark, root))
@@ -31,22 +26,19 @@ def fill_remaining(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_and_store(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
-    """Clean ``readings``, overwrite the cleaned table at ``path``, log retention, read back."""
-    after = storage.write_readings_counted(clean.clean_readings(readings), path)
-    before = readings.count()
-    log.info("cleaning kept %s of %s rows (%s%%)", after, before,
-             round(100.0 * after / before, 3) if before else None)
+    """Clean ``readings``, overwrite the table at ``path`` and its row counts, read back."""
+    storage.write_readings(clean.clean_readings(readings), path)
+    storage.write_table(clean.retention_report(readings), f"{path}_counts")
     return storage.read_stored_readings(spark, path)
 
 
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """Clean the stored readings and store the result as the cleaned readings table."""
-    return clean_and_store(spark, read_readings(spark, root), store_path(spark, "readings_clean"))
+    return clean_and_store(spark, read_readings(spark, root), table_store(spark, root, "readings_clean"))
 
 
 def retention_report(spark: SparkSession, root: str) -> DataFrame:
-    readings = read_readings(spark, root)
-    return clean.retention_report(readings, clean.clean_readings(readings))
+    return clean.retention_report(read_readings(spark, root))
 
 
 def sort_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +47,7 @@ def sort_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Merge repeated (station, ts) rows and store the deduplicated table."""
-    path = store_path(spark, "readings_dedup")
+    path = table_store(spark, root, "readings_dedup")
     storage.write_table(clean.readings_dedup(read_readings(spark, root)), path)
     return storage.read_parquet_frame(spark, path)
 
@@ -64,39 +56,36 @@ def readings_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Route readings: valid rows and quarantined rows (with reason) in one write.
 
     One pass writes ``route=valid`` and ``route=quarantine`` partitions of the
-    same table; the per-reason counts are logged from the stored table.
+    same table; the rows per reason are stored next to it.
     """
-    path = store_path(spark, "readings_routed")
+    path = table_store(spark, root, "readings_routed")
     routed = clean.readings_quarantine(read_readings(spark, root))
     routed = routed.withColumn(
         "route", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
     storage.write_table(routed, path, partition_by=["route"])
     stored = spark.read.parquet(path)
-    for row in stored.groupBy("reason").count().collect():
-        log.info("readings routed: %s -> %s rows", row["reason"] or "valid", row["count"])
+    storage.write_table(stored.groupBy("reason").count(), f"{path}_counts")
     return stored.select("station_id", "ts", "reason")
 
 
 def write_readings(spark: SparkSession, root: str) -> DataFrame:
     """Overwrite the stored readings copy (month partitions, zstd) and read it back."""
-    path = store_path(spark, "readings")
+    path = table_store(spark, root, "readings")
     storage.write_readings(read_readings(spark, root), path)
     return storage.read_stored_readings(spark, path)
 
 
 def write_stations(spark: SparkSession, root: str) -> DataFrame:
-    path = store_path(spark, "stations")
+    path = table_store(spark, root, "stations")
     storage.write_stations(read_table(spark, root, "stations"), path)
     return storage.read_stored_stations(spark, path)
 
 
 def incremental_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the readings files of ``root`` into a stored copy, one file per batch.
+    """Stream the readings files of ``root`` into a stored copy, in batches of files.
 
     The sink and checkpoint are named after the source path, so running the
     job again resumes where it stopped instead of starting over.
     """
-    source = table_path(root, "readings")
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return _incremental(spark, source, store_path(spark, "incremental", tag, "data"),
-                        store_path(spark, "incremental", tag, "checkpoint"))
+    return _incremental(spark, table_path(root, "readings"), table_store(spark, root, "incremental", "data"),
+                        table_store(spark, root, "incremental", "checkpoint"))

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators import feed
-from airgrid.session import store_path
+from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_table, table_path
 from airgrid.streaming import feed as feedstream
 
-log = logging.getLogger(__name__)
-
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_feed")
@@ -26,14 +21,13 @@ def feed_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Route feed rows into valid and quarantine partitions of one stored table."""
-    path = store_path(spark, "feed_routed")
+    """Route feed rows into valid and quarantine partitions of one table; store the rows per reason."""
+    path = table_store(spark, root, "feed_routed")
     routed = feed.feed_quarantine(_feed(spark, root)).withColumn(
         "route", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
     storage.write_table(routed, path, partition_by=["route"])
     stored = spark.read.parquet(path)
-    for row in stored.groupBy("reason").count().collect():
-        log.info("feed routed: %s -> %s rows", row["reason"] or "valid", row["count"])
+    storage.write_table(stored.groupBy("reason").count(), f"{path}_counts")
     return stored.select("sensor_id", "ts", "received_at", "reason")
 
 
@@ -48,9 +42,7 @@ def approx_daily_active_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_tables(spark: SparkSession, root: str) -> feedstream.FeedTables:
     """Keyed tables of the stream over ``root``'s feed (stable, so reruns resume)."""
-    source = table_path(root, "sensor_feed")
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return feedstream.FeedTables(store_path(spark, "feed_stream", tag))
+    return feedstream.FeedTables(table_store(spark, root, "feed_stream"))
 
 
 def run_feed_stream(spark: SparkSession, root: str) -> feedstream.FeedTables:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.operators import ingest
-from airgrid.session import store_path
+from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_table
 
@@ -31,10 +31,12 @@ def normalize_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_measurement_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened results; unreadable bodies are stored apart as the corrupt-page list."""
-    pages = _t(spark, root, "measurement_pages")
-    storage.write_table(ingest.corrupt_pages(pages), store_path(spark, "corrupt_pages"))
-    return ingest.scan_measurement_pages(pages)
+    """Flattened results; unreadable bodies are stored apart, from the same parse."""
+    path = table_store(spark, root, "page_results")
+    scanned = ingest.scan_with_corrupt_pages(_t(spark, root, "measurement_pages"))
+    storage.write_table(scanned, path, partition_by=["corrupt"])
+    return storage.read_parquet_frame(spark, path, scanned.schema).filter("not corrupt").select(
+        "sensor_id", "page", "position", "value", "datetime_from")
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:

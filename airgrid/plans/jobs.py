@@ -216,6 +216,10 @@ def top_loadings(spark: SparkSession, root: str) -> DataFrame:
     return pca.pca_analysis(_readings(spark, root)).top
 
 
+def station_exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.exceedance_streaks(_readings(spark, root))
+
+
 def station_outages(spark: SparkSession, root: str) -> DataFrame:
     return coverage.station_outages(_readings(spark, root))
 

@@ -29,7 +29,8 @@ from airgrid.operators import (
     summary,
     temporal,
 )
-from airgrid.session import store_path
+from airgrid.plans.cleaning import clean_and_store
+from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_readings, read_table, select_readings
 
@@ -62,6 +63,11 @@ class Report:
         self.kept.append(df.persist())
         return df
 
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table at once and return the stored copy, for tables derived from it."""
+        self.entries.append(self._write((name, df)))
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
     def _write(self, item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
         path = f"{self.folder}/{name}"
@@ -80,11 +86,10 @@ class Report:
         return self.spark.createDataFrame(self.entries, "table string, path string, rows bigint")
 
 
-def cleaned_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the readings under ``root`` and store them; the stored copy is returned."""
-    from airgrid.plans.cleaning import clean_and_store
-
-    return clean_and_store(spark, read_readings(spark, root), store_path(spark, "readings_clean"))
+def cleaned_readings(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """Clean the readings under ``root`` into a table of this ``report``'s own; return it."""
+    return clean_and_store(spark, read_readings(spark, root),
+                           table_store(spark, root, "report_readings", report))
 
 
 def add_pca(report: Report, readings: DataFrame, min_stations: int = 1) -> None:
@@ -106,10 +111,8 @@ def add_pca(report: Report, readings: DataFrame, min_stations: int = 1) -> None:
 
 
 def add_temporal(report: Report, readings: DataFrame, with_spectrum: bool = True) -> None:
-    daily = temporal.daily_violations(readings)
-    report.add("daily_violations", daily)
-    cells = temporal.station_day_matrix(daily)
-    report.add("station_day_matrix", cells)
+    daily = report.store("daily_violations", temporal.daily_violations(readings))
+    cells = report.store("station_day_matrix", temporal.station_day_matrix(daily))
     report.add("threshold_scale", temporal.threshold_scale(cells))
     report.add("zone_station_order",
                temporal.zone_station_order(temporal.station_zone_lookup(daily)))
@@ -118,7 +121,7 @@ def add_temporal(report: Report, readings: DataFrame, with_spectrum: bool = True
     if with_spectrum:
         # The spectrum feeds three tables; keep it so the FFT runs once.
         spec = report.keep(spectral.network_spectrum(readings))
-        report.add("power_spectrum", spec.select("k", "frequency", "period_hours", "power"))
+        report.store("power_spectrum", spec.select("k", "frequency", "period_hours", "power"))
         tops = spectral.top_periods(spectral.spectral_peaks(spec))
         report.add("top_periods", tops.select("rank", "k", "period_hours", "power"))
         network = readings.sparkSession.range(1).select(F.lit("network").alias(spectral.SERIES))
@@ -133,7 +136,8 @@ def add_distribution(report: Report, readings: DataFrame, station: str | None =
         series_rows = series_rows.filter(F.col("zone") == INDUSTRIAL)
     else:
         series_rows = readings.filter(F.col("station_id") == station)
-    report.add("station_series", series_rows.select("station_id", "ts", "pm25"))
+    series_rows = report.keep(series_rows)
+    report.store("station_series", series_rows.select("station_id", "ts", "pm25"))
     report.add("tail_statistics", distribution.tail_statistics(series_rows))
     report.add("station_kpis", distribution.station_kpis(series_rows))
     curve = report.keep(density.kde_curve(series_rows))
@@ -153,34 +157,34 @@ def regional_table(readings: DataFrame) -> DataFrame:
 
 def regional_report(spark: SparkSession, root: str) -> DataFrame:
     """Region by zone comparison of the cleaned readings, stored as a result table."""
-    cleaned = cleaned_readings(spark, root)
-    path = store_path(spark, "regional_report")
+    cleaned = cleaned_readings(spark, root, "regional_report")
+    path = table_store(spark, root, "regional_report")
     storage.write_table(regional_table(cleaned), path)
     return spark.read.parquet(path)
 
 
 def pca_report(spark: SparkSession, root: str) -> DataFrame:
-    report = Report(spark, store_path(spark, "pca_report"))
-    add_pca(report, cleaned_readings(spark, root))
+    report = Report(spark, table_store(spark, root, "pca_report"))
+    add_pca(report, cleaned_readings(spark, root, "pca_report"))
     return report.manifest()
 
 
 def temporal_report(spark: SparkSession, root: str) -> DataFrame:
-    report = Report(spark, store_path(spark, "temporal_report"))
-    add_temporal(report, cleaned_readings(spark, root))
+    report = Report(spark, table_store(spark, root, "temporal_report"))
+    add_temporal(report, cleaned_readings(spark, root, "temporal_report"))
     return report.manifest()
 
 
 def distribution_report(spark: SparkSession, root: str) -> DataFrame:
-    report = Report(spark, store_path(spark, "distribution_report"))
-    add_distribution(report, cleaned_readings(spark, root))
+    report = Report(spark, table_store(spark, root, "distribution_report"))
+    add_distribution(report, cleaned_readings(spark, root, "distribution_report"))
     return report.manifest()
 
 
 def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """The four analyses on one cleaned readings table; every result table is stored."""
-    cleaned = cleaned_readings(spark, root)
-    report = Report(spark, store_path(spark, "analysis_report"))
+    cleaned = cleaned_readings(spark, root, "analysis_report")
+    report = Report(spark, table_store(spark, root, "analysis_report"))
     add_pca(report, cleaned)
     add_temporal(report, cleaned)
     add_distribution(report, cleaned)
@@ -202,16 +206,15 @@ def filtered_report(spark: SparkSession, root: str, zones: Sequence[str] | None
     zones = list(zones) if zones is not None else ["Industrial", "Residential"]
     region_names = regions if regions is not None else read_table(spark, root, "regions")
     sliced = filters.zone_region_filter(readings, zones, region_names)
-    report = Report(spark, store_path(spark, "filtered_report"))
+    report = Report(spark, table_store(spark, root, "filtered_report"))
     report.add("network_kpis", summary.network_kpis(readings))
     report.add("filter_domains", summary.filter_domains(readings))
     add_pca(report, sliced, min_stations=3)
     months_slice = filters.month_range_filter(sliced, *months)
     report.add("daily_means", temporal.daily_means(months_slice))
-    cells = temporal.station_day_matrix(temporal.daily_violations(months_slice))
-    report.add("station_day_matrix", cells)
-    report.add("zone_station_order", temporal.zone_station_order(
-        temporal.station_zone_lookup(temporal.daily_violations(months_slice))))
+    daily = report.keep(temporal.daily_violations(months_slice))
+    report.store("station_day_matrix", temporal.station_day_matrix(daily))
+    report.add("zone_station_order", temporal.zone_station_order(temporal.station_zone_lookup(daily)))
     report.add("hourly_profile", temporal.hourly_profile(months_slice))
     report.add("monthly_profile", temporal.monthly_profile(months_slice))
     one = filters.station_series(sliced.filter(F.col("zone") == INDUSTRIAL), station, "all")
@@ -237,7 +240,7 @@ def ingest_archive(locations: DataFrame, pages: DataFrame, stations: DataFrame,
 
 def ingest_feed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Build the stored readings table from the feed archive and read it back."""
-    path = store_path(spark, "readings_from_feed")
+    path = table_store(spark, root, "readings_from_feed")
     built = ingest_archive(read_table(spark, root, "locations"),
                            read_table(spark, root, "measurement_pages"),
                            read_table(spark, root, "stations"), read_table(spark, root, "regions"))
@@ -254,7 +257,7 @@ def load_or_build(spark: SparkSession, root: str, force: bool = False,
                   use_feed: bool = False) -> DataFrame:
     """Reuse the stored readings unless forced or told to ingest the feed; else build
     and store them (from the feed archive, or from the readings under ``root``); clean."""
-    path = store_path(spark, "readings")
+    path = table_store(spark, root, "readings")
     if force or use_feed or not _exists(spark, f"{path}/_SUCCESS"):
         if use_feed:
             built = ingest_archive(read_table(spark, root, "locations"),
@@ -263,17 +266,24 @@ def load_or_build(spark: SparkSession, root: str, force: bool = False,
                                    read_table(spark, root, "regions"))
         else:
             built = read_readings(spark, root)
+        storage.write_stations(read_table(spark, root, "stations"), table_store(spark, root, "stations"))
         storage.write_readings(built, path)
     stored = storage.read_stored_readings(spark, path)
     return clean.clean_readings(stored)
 
 
-def merge_hourly_into_readings(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Upsert station-hour rows into readings: a feed row replaces the stored row(s)
-    with the same (station_id, ts); other stored rows stay."""
-    incoming = filters.conform_schema(hourly)
-    kept = readings.join(incoming.select("station_id", "ts"), ["station_id", "ts"], "left_anti")
-    return select_readings(kept).unionByName(incoming)
+def merge_hourly_into_readings(readings: DataFrame, hourly: DataFrame, year: int = YEAR) -> DataFrame:
+    """Upsert station-hour rows into readings, measure by measure.
+
+    A present feed value replaces the stored one in every row of its (station_id, ts); what
+    the feed lacks stays.  Hours that are not stored are added, but for times outside ``year``.
+    """
+    incoming = filters.conform_schema(filters.year_filter(hourly, year))
+    new = incoming.select("station_id", "ts", *[F.col(m).alias(f"_{m}") for m in MEASURES])
+    merged = readings.join(new, ["station_id", "ts"], "left").withColumns(
+        {m: F.coalesce(f"_{m}", m) for m in MEASURES})
+    added = incoming.join(readings.select("station_id", "ts"), ["station_id", "ts"], "left_anti")
+    return select_readings(merged).unionByName(select_readings(added))
 
 
 def feed_to_readings_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +291,7 @@ def feed_to_readings_merge(spark: SparkSession, root: str) -> DataFrame:
     latest = feed.latest_values(read_table(spark, root, "sensor_feed"))
     hourly = feed.hourly_wide(latest, read_table(spark, root, "stations"))
     merged = merge_hourly_into_readings(read_readings(spark, root), hourly)
-    path = store_path(spark, "readings_merged")
+    path = table_store(spark, root, "readings_merged")
     storage.write_readings(merged, path)
     return storage.read_stored_readings(spark, path)
 

@@ -9,6 +9,7 @@ machine-local folder would not be visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_SUBDIR = "airgrid"
 
 
+def _configured(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session (set for local sessions if absent)."""
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = _configured(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -36,13 +41,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path for a stored table under the shared folder."""
+    """A path for a stored table under the shared folder, the same in every application.
+
+    Spark's own checkpoint folder has a new name in each application, so the folder that the
+    setting names is used; only a local session without the setting falls back to the former.
+    """
     root = spark.conf.get("airgrid.store.dir", None)
     if not root:
-        root = checkpoint_root(spark).rstrip("/") + "/" + STORE_SUBDIR
+        root = (_configured(spark) or checkpoint_root(spark)).rstrip("/") + "/" + STORE_SUBDIR
     return "/".join([root.rstrip("/"), *parts])
 
 
+def table_store(spark: SparkSession, root: str, name: str, *parts: str) -> str:
+    """Where the job ``name`` stores what it makes of the tables in ``root``."""
+    return store_path(spark, name, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path, unique to this call, for a run's own intermediate output."""
     return store_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airgrid.sources.tables import (
     READINGS_SCHEMA,
@@ -16,12 +17,11 @@ from airgrid.sources.tables import (
 def write_readings(df: DataFrame, path: str, compression: str = "zstd") -> None:
     """Overwrite ``path`` with readings as compressed Parquet partitioned by month.
 
-    Rows are sorted within each task by (month, station_id, ts) before the
-    write: each task then writes its months one after the other (one open
-    file at a time) and files carry tight station and time statistics for
-    later pruning.  No shuffle is added.
+    Rows are rebalanced by month, so that Spark sizes the files and splits
+    large months, and sorted within each task, so that files carry tight
+    station and time statistics for later pruning.
     """
-    (select_readings(df).sortWithinPartitions("month", "station_id", "ts")
+    (select_readings(df).hint("rebalance", "month").sortWithinPartitions("month", "station_id", "ts")
      .write.mode("overwrite").option("compression", compression)
      .partitionBy("month").parquet(path))
 
@@ -50,9 +50,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def read_parquet_frame(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table this library wrote (its schema is the one it was written with)."""
-    return spark.read.parquet(path)
+def read_parquet_frame(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table this library wrote; give the ``schema`` where it may have no rows."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,

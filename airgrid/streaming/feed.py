@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from airgrid.functions.calendar import utc_date, utc_hour_start
 from airgrid.operators import feed as feedops
 from airgrid.sources.tables import FEED_SCHEMA
-from airgrid.streaming.files import stream_parquet
+from airgrid.streaming.files import FILES_PER_BATCH, stream_parquet
 
 BATCH = "batch"
 HOURLY_KEY = ("location_id", "measure", "hour")
@@ -184,7 +184,7 @@ def _process_batch(tables: FeedTables):
 
 
 def run_feed_stream(spark: SparkSession, source: str, tables: FeedTables,
-                    max_files_per_trigger: int = 1, available_now: bool = True):
+                    max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
     """Start (or resume) the feed stream on ``source``; with ``available_now`` it
     processes what has arrived and stops.  Returns the streaming query."""
     stream = stream_parquet(spark, source, FEED_SCHEMA, max_files_per_trigger)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.sources.tables import READINGS_SCHEMA, conform_measures, read_parquet
-from airgrid.streaming.files import stream_parquet
+from airgrid.streaming.files import FILES_PER_BATCH, stream_parquet
 
 
 def incremental_readings(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Copy new readings files from ``source`` into ``sink`` in bounded batches.
 
     Each micro-batch takes at most ``max_files_per_trigger`` files, turns NaN

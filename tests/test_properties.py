@@ -167,9 +167,10 @@ def test_station_outages_match_hour_differences(spark):
     rows, want = [], []
     for s in ("A", "B"):
         t, hrs = T0, []
-        for _ in range(600):  # spans many weekly buckets, with long and repeated gaps
-            t += dt.timedelta(hours=rng.choice([1, 1, 1, 2, 5, 200]))
-            hrs.append(t)
+        for _ in range(600):  # long and repeated gaps, into the next year
+            t += dt.timedelta(hours=rng.choice([1, 1, 1, 2, 5, 40]))
+            if t.year == T0.year:  # times outside the year are left out
+                hrs.append(t)
             rows.append({"ts": t, "station_id": s, "pm25": 1.0})
             if rng.random() < 0.05:  # a repeated row of the same hour
                 rows.append({"ts": t + dt.timedelta(minutes=0), "station_id": s, "pm25": 2.0})

@@ -100,6 +100,7 @@ CASES = {
                                      feed.FEED_DAILY_VIOLATIONS_SQL),
     "regional_report": (reports.regional_report, reports.REGIONAL_REPORT_SQL),
     "station_outages": (jobs.station_outages, coverage.STATION_OUTAGES_SQL),
+    "station_exceedance_streaks": (jobs.station_exceedance_streaks, coverage.EXCEEDANCE_STREAKS_SQL),
     "regional_daily_trend": (jobs.regional_daily_trend, summary.REGIONAL_DAILY_TREND_SQL),
     "feed_coverage_daily": (feed_jobs.feed_coverage_daily, feed.FEED_COVERAGE_DAILY_SQL),
 }
