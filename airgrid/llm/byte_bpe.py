@@ -38,8 +38,10 @@ SPLIT = regex.compile(
     .replace(r"[^\s", "[^" + WHITE_SPACE).replace(r"\S", "[^" + WHITE_SPACE + "]")
     .replace(r"\s", "[" + WHITE_SPACE + "]"))
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STATES = 300_000
-MOST_PARTS = 300_000
+#: Most states, and most pieces of text, that a process remembers; older ones are dropped and made
+#: again if needed.  Where tokens are returned, they need the memory, so less is remembered.
+REMEMBERED = 300_000
+REMEMBERED_WITH_TOKENS = 100_000
 NEVER = 1 << 60
 
 
@@ -50,8 +52,8 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings by the merge ranks of a vocabulary that holds all single bytes."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], most: int = REMEMBERED):
+        self.ranks, self.most = ranks, most
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # node * 256 + byte
         self.token_at: dict[int, int] = {}
@@ -166,7 +168,7 @@ class Transducer:
         return number, certain
 
     def encode(self, text: bytes) -> list[int]:
-        if len(self.states) > MOST_STATES:
+        if len(self.states) > self.most:
             self.clear()
         moves, state, out = self.moves, 0, []
         for byte in text:
@@ -182,9 +184,10 @@ class Transducer:
 class Tokenizer:
     """Splits texts and encodes each part; what was met before is looked up."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.transducer = Transducer(ranks)
+    def __init__(self, ranks: dict[bytes, int], most: int = REMEMBERED):
+        self.transducer, self.most = Transducer(ranks, most), most
         self.known: dict[str, tuple[int, ...] | None] = {}
+        self.older: dict[str, tuple[int, ...] | None] = {}
 
     def _encode(self, text: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(
@@ -196,11 +199,14 @@ class Tokenizer:
         A single space between other characters always starts a part of the split, so what
         stands between spaces is encoded once and then looked up.
         """
-        if len(self.known) > MOST_PARTS:
-            self.known.clear()
+        if len(self.known) > self.most // 2:
+            self.known, self.older = {}, self.known
         first, *rest = text.split(" ")
-        known = self.known
+        known, older = self.known, self.older
         for piece in {piece for piece in rest if piece not in known}:
+            if piece in older:
+                known[piece] = older[piece]
+                continue
             alone = piece and not piece[0].isspace() and not piece[-1].isspace()
             known[piece] = self._encode(" " + piece) if alone else None
         found = list(map(known.__getitem__, rest))
@@ -218,8 +224,8 @@ def decode(tokens: dict[int, bytes], ids: Iterable[int], size: int = 4096) -> It
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(lines: tuple[bytes, ...]) -> Tokenizer:
-    return Tokenizer(read_ranks(lines))
+def _tokenizer(lines: tuple[bytes, ...], most: int = REMEMBERED) -> Tokenizer:
+    return Tokenizer(read_ranks(lines), most)
 
 
 def _shared(spark: SparkSession, folder: str | None) -> object:
@@ -238,7 +244,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     lines = _shared(docs.sparkSession, folder)
 
     def encoded(texts: pa.Array) -> list[pa.Array]:
-        tokenizer = _tokenizer(lines.value)
+        tokenizer = _tokenizer(lines.value, REMEMBERED_WITH_TOKENS)
         rows = [np.array(tokenizer.encode(text), np.int32) for text in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(rows))]
@@ -282,7 +288,7 @@ def digest_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
             ids, back = tokenizer.encode(text), hashlib.sha256()
             for part in decode(tokens, ids):
                 back.update(part.encode())
-            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            rows.append((len(ids), hashlib.sha256(str(ids)[1:-1].replace(" ", "").encode()).hexdigest(),
                          back.hexdigest()))
         kinds = pa.int64(), pa.string(), pa.string()
         return [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
