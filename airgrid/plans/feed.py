@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import feed
+from airgrid.operators import feed, ingest, reconciliation
 from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_table, table_path
@@ -67,3 +67,9 @@ def feed_daily_violations_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     return feed.coverage_daily(feed.latest_values(_feed(spark, root)))
+
+
+def feed_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    archive = ingest.long_measurements(read_table(spark, root, "locations"),
+                                       read_table(spark, root, "measurement_pages"))
+    return reconciliation.feed_archive_reconciliation(feed.latest_values(_feed(spark, root)), archive)

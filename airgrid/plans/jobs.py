@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgrid.operators import coverage, density, distribution, filters, pca, spectral, summary, temporal
+from airgrid.operators import (
+    coverage,
+    density,
+    distribution,
+    filters,
+    forecast,
+    outliers,
+    pca,
+    spectral,
+    summary,
+    temporal,
+)
+from airgrid.session import table_store
+from airgrid.sources.storage import write_table
 from airgrid.sources.tables import read_readings, read_table
 
 
@@ -226,3 +239,20 @@ def station_outages(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return summary.regional_daily_trend(_readings(spark, root))
+
+
+def station_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.station_anomalies(_readings(spark, root))
+
+
+def zone_profile_audit(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.zone_profile_audit(standardize(spark, root))
+
+
+def pm25_day_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each station's day means; their mean absolute error is stored beside them."""
+    path = table_store(spark, root, "pm25_forecast")
+    write_table(forecast.day_ahead_forecast(_readings(spark, root)), path)
+    stored = spark.read.parquet(path)
+    write_table(forecast.forecast_errors(stored), f"{path}_errors")
+    return stored

@@ -10,7 +10,9 @@ from airgrid.operators import (
     feed,
     filters,
     ingest,
+    outliers,
     pca,
+    reconciliation,
     spectral,
     summary,
     temporal,
@@ -103,6 +105,10 @@ CASES = {
     "station_exceedance_streaks": (jobs.station_exceedance_streaks, coverage.EXCEEDANCE_STREAKS_SQL),
     "regional_daily_trend": (jobs.regional_daily_trend, summary.REGIONAL_DAILY_TREND_SQL),
     "feed_coverage_daily": (feed_jobs.feed_coverage_daily, feed.FEED_COVERAGE_DAILY_SQL),
+    "feed_archive_reconciliation": (feed_jobs.feed_archive_reconciliation,
+                                    reconciliation.FEED_ARCHIVE_RECONCILIATION_SQL),
+    "station_anomalies": (jobs.station_anomalies, outliers.STATION_ANOMALIES_SQL),
+    "zone_profile_audit": (jobs.zone_profile_audit, outliers.ZONE_PROFILE_AUDIT_SQL),
 }
 
 
