@@ -189,6 +189,12 @@ class Tokenizer:
         self.known: dict[str, tuple[int, ...] | None] = {}
         self.older: dict[str, tuple[int, ...] | None] = {}
 
+    def forget(self) -> None:
+        """Drop all that was learned from texts."""
+        self.known, self.older = {}, {}
+        self.transducer.edges.clear()
+        self.transducer.clear()
+
     def _encode(self, text: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(
             self.transducer.encode(part.encode()) for part in SPLIT.findall(text)))
@@ -249,7 +255,12 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(rows))]
 
-    return map_texts(docs, "text", {"ids": "array<int>"}, encoded)
+    def finish() -> None:
+        # Spark keeps the process for tasks of later stages, which need the memory.
+        if _tokenizer.cache_info().currsize:
+            _tokenizer(lines.value, REMEMBERED_WITH_TOKENS).forget()
+
+    return map_texts(docs, "text", {"ids": "array<int>"}, encoded, finish)
 
 
 def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame:

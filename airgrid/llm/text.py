@@ -37,11 +37,12 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
 
 
 def map_texts(df: DataFrame, column: str, made: dict[str, str],
-              row_values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+              row_values: Callable[[pa.Array], list[pa.Array]],
+              finish: Callable[[], None] | None = None) -> DataFrame:
     """``df`` without ``column``, with columns that ``row_values`` derives from its texts.
 
     ``made`` gives the new columns' types.  ``row_values`` gets the texts of a batch (null:
-    empty) and returns one array per new column.
+    empty) and returns one array per new column.  ``finish`` is called at the end of each task.
     """
     kept = [c for c in df.columns if c != column and c not in made]
     types = {c: df.schema[c].dataType.simpleString() for c in kept} | made
@@ -50,6 +51,8 @@ def map_texts(df: DataFrame, column: str, made: dict[str, str],
         for batch in pieces(batches, column):
             values = row_values(pc.fill_null(batch.column(column), ""))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + values, list(types))
+        if finish:
+            finish()
 
     return df.mapInArrow(run, ", ".join(f"`{c}` {kind}" for c, kind in types.items()))
 
