@@ -166,8 +166,12 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, most: int = MOST_LABELLED) -> AdditiveModel:
-    """Fit on ``text`` and ``label`` (0 or 1) of at most ``most`` rows; null labels are left out."""
-    rows = with_features(labelled.where("label is not null").select("label", "text").limit(most)).collect()
+    """Fit on ``text`` and ``label`` (0 or 1) of at most ``most`` rows, random by hash.
+
+    Null labels are left out.  Only features reach Spark's driver, and no task gathers the texts.
+    """
+    known = with_features(labelled.where("label is not null").select("label", "text"))
+    rows = known.orderBy(F.xxhash64("features"), "features", "label").limit(most).collect()
     x = np.array([r["features"] for r in rows]).reshape(len(rows), len(FEATURES))
     return fit(x, np.array([r["label"] for r in rows], float))
 
