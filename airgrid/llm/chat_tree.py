@@ -6,6 +6,8 @@ before does not have.  A pack is a piece of that order: a text, its segments
 (one turn each), and the conversations that end at each segment.  A segment has
 its position in every conversation through it (positions count from the root)
 and the intervals of the pack's text that it may attend to, its ancestors.
+Ancestors that follow each other in the text share an interval, so a long
+conversation needs no more of them than a short one.
 
 A pack is bounded, so that it fits a training sequence; the first conversation of
 a pack brings all its turns.  Shared turns are written once in each pack.
@@ -31,7 +33,7 @@ PACK_CHARS = 1 << 17
 LEARNED_ROLE = "assistant"
 
 PACKS = """pack string, text string,
-    segments array<struct<start: int, end: int, position: int, learn_start: int, learn_end: int,
+    segments array<struct<start: int, end: int, position: int, learn_start: int, learn_end: int, parent: int,
                           ancestors: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: long, segment: int>>"""
 
@@ -66,6 +68,14 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(_unescape_role(role), unescape(text)) for role, _, text in turns]
 
 
+def _open_to_next(segment: dict) -> list[dict]:
+    """The intervals that a turn right after ``segment`` may attend to: its ancestors and itself."""
+    *before, last = [*segment["ancestors"], {"start": segment["start"], "end": segment["end"]}]
+    if before and before[-1]["end"] == last["start"]:
+        last = {"start": before.pop()["start"], "end": last["end"]}
+    return [*before, last]
+
+
 def _packs(rows: Iterator[tuple[int, list[dict]]], most: int) -> Iterator[dict]:
     """Packs of conversations that come in the order of their turns."""
     pack, size, path = None, 0, []  # path: turn and segment number, from the root
@@ -82,16 +92,18 @@ def _packs(rows: Iterator[tuple[int, list[dict]]], most: int) -> Iterator[dict]:
         del path[shared:]
         for turn in turns[shared:]:
             text, learn_start, learn_end = format_turn(*turn)
-            above = [pack["segments"][k] for _, k in path]
+            above = pack["segments"][path[-1][1]] if path else None
+            ancestors = _open_to_next(above) if above else []
             pack["text"].append(text)
+            parent = path[-1][1] if path else -1
             path.append((turn, len(pack["segments"])))
             pack["segments"].append({
                 "start": length, "end": length + len(text),
-                "position": above[-1]["position"] + above[-1]["end"] - above[-1]["start"] if above else 0,
+                "position": above["position"] + above["end"] - above["start"] if above else 0,
                 "learn_start": length + learn_start, "learn_end": length + learn_end,
-                "ancestors": [{"start": s["start"], "end": s["end"]} for s in above]})
+                "parent": parent, "ancestors": ancestors})
             length += len(text)
-            size += len(text) + 16 * len(above)
+            size += len(text) + 16 * len(ancestors)
         pack["conversations"].append({"conv_id": conv_id, "segment": path[-1][1]})
         size += 16
     if pack:
@@ -127,10 +139,13 @@ def pack_conversations(conversations: DataFrame, pack_chars: int = PACK_CHARS) -
 
 def _walk(pack: dict) -> Iterator[tuple[int, str, str]]:
     """(conv_id, formatted text, text to learn from without escapes) of each conversation."""
-    text, by_start = pack["text"], {s["start"]: s for s in pack["segments"]}
+    text, segments = pack["text"], pack["segments"]
     for ends in pack["conversations"]:
-        last = pack["segments"][ends["segment"]]
-        path = [by_start[a["start"]] for a in last["ancestors"]] + [last]
+        path, at = [], ends["segment"]
+        while at >= 0:
+            path.append(segments[at])
+            at = segments[at]["parent"]
+        path.reverse()
         yield (ends["conv_id"], "".join(text[s["start"]:s["end"]] for s in path),
                "".join(unescape(text[s["learn_start"]:s["learn_end"]]) for s in path))
 
