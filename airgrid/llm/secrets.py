@@ -15,6 +15,8 @@ it, long random ones do.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import erf
 
 import numpy as np
@@ -86,9 +88,12 @@ def writing_probability(string: str) -> float:
 
 
 def random_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of random strings outside the spans ``taken``, by Benjamini-Hochberg over the text."""
-    free = [m for m in CANDIDATE.finditer(text)
-            if not any(a < m.end() and m.start() < b for a, _, b in taken)]
+    """Spans of random strings outside the spans ``taken``, by Benjamini-Hochberg over the text.
+
+    ``taken`` comes in order of its starts.
+    """
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
+    free = [m for m in CANDIDATE.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
     judged = sorted((writing_probability(m[0]), m.start(), m.end()) for m in free)
     passed = max((k for k, (p, _, _) in enumerate(judged, 1) if p <= FALSE_SHARE * k / len(judged)),
                  default=0)
