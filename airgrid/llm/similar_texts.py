@@ -1,6 +1,7 @@
-"""Join documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more.
+"""Join documents whose sets of word shingles have a high Jaccard similarity.
 
-Two sets that are this similar differ in few shingles, so in any fixed order of
+Shingle length (``words``) and least similarity (``percent``) are parameters.  Two sets that
+are similar differ in few shingles, so in any fixed order of
 all shingles the first ones of both, their prefixes, share some.  With a prefix
 longer by k - 1, they share at least k.
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from airgrid.llm.text import mix, pieces, read_table, word_hashes, word_lists
 from airgrid.session import cut_lineage
 
+WORDS = 3
 PERCENT = 90
 SIGNATURE_WORDS = 8
 LONGEST_EXTENSION = 4
@@ -40,38 +42,41 @@ NEIGHBOURS = 4
 SCREEN_PART = 10
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct shingles; A-Z count as a-z."""
-    words, starts = word_lists(pc.ascii_lower(texts))
-    h = word_hashes(words)
-    padded = np.concatenate([h, np.zeros(2, np.uint64)])
-    three = mix(mix(mix(padded[:-2]) + padded[1:-1]) + padded[2:])
+def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles of so many ``words``; A-Z count as a-z."""
+    found, starts = word_lists(pc.ascii_lower(texts))
+    h = word_hashes(found)
+    padded = np.concatenate([h, np.zeros(words - 1, np.uint64)])
+    shingles = mix(h)
+    for k in range(1, words):
+        shingles = mix(shingles + padded[k:k + len(h)])
     sets = []
     for a, b in zip(starts[:-1], starts[1:], strict=True):
-        if b - a >= 3:
-            sets.append(np.unique(three[a:b - 2]))
+        if b - a >= words:
+            sets.append(np.unique(shingles[a:b - words + 1]))
         else:
             whole = xxhash.xxh3_64_intdigest(h[a:b].tobytes())
             sets.append(np.array([whole][:b - a], np.uint64))
     return sets
 
 
-def _must_share(n: int) -> int:
+def _must_share(n: int, percent: int) -> int:
     """The least number of its ``n`` shingles that a set shares with a similar one."""
-    return (PERCENT * n + 99) // 100
+    return (percent * n + 99) // 100
 
 
-def _share_column(n: str) -> Column:
-    return F.floor((PERCENT * F.col(n) + 99) / 100)
+def _share_column(n: str, percent: int) -> Column:
+    return F.floor((percent * F.col(n) + 99) / 100)
 
 
-def _describe(docs: DataFrame) -> DataFrame:
+def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, size and 128-bit ``key`` of each set, and its ``prefix`` for the screen."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            sets = shingle_sets(pc.fill_null(batch.column("text"), ""))
-            heads = [s[:len(s) - _must_share(len(s)) + len(s) // SCREEN_PART + 1].view(np.int64) for s in sets]
+            sets = shingle_sets(pc.fill_null(batch.column("text"), ""), words)
+            heads = [s[:len(s) - _must_share(len(s), percent) + len(s) // SCREEN_PART + 1].view(np.int64)
+                     for s in sets]
             offsets = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
@@ -83,7 +88,7 @@ def _describe(docs: DataFrame) -> DataFrame:
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, key binary, prefix array<long>")
 
 
-def _screen(described: DataFrame) -> DataFrame:
+def _screen(described: DataFrame, percent: int) -> DataFrame:
     """Ids that stand for the classes which can have a partner."""
     filled = described.where("n > 0").withColumn("k", F.xxhash64("key"))
     classes = filled.groupBy("k").agg(
@@ -92,11 +97,11 @@ def _screen(described: DataFrame) -> DataFrame:
     shared = places.groupBy("shingle").agg(F.min("k").alias("a"), F.max("k").alias("b")).where("a != b")
     counts = places.join(shared, "shingle", "left_semi").groupBy("k").agg(F.count("*").alias("found"))
     # Every copy of a set counts its prefix again.
-    least = F.floor(_share_column("n") / SCREEN_PART) + 1
+    least = F.floor(_share_column("n", percent) / SCREEN_PART) + 1
     return counts.join(classes, "k").where(F.col("found") >= least * F.col("copies")).select("doc_id")
 
 
-def _whole_sets(docs: DataFrame) -> DataFrame:
+def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     """``id``, size, all shingles (``shingles``, packed) and a bit signature of each document.
 
     Each shingle flips one bit of the signature, so two sets differ in at least as many
@@ -106,7 +111,7 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            sets = shingle_sets(pc.fill_null(batch.column("text"), ""))
+            sets = shingle_sets(pc.fill_null(batch.column("text"), ""), words)
             signs = np.zeros((len(sets), SIGNATURE_WORDS), np.int64)
             for row, s in zip(signs, sets, strict=True):
                 odd = np.bincount((s % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64),
@@ -136,7 +141,7 @@ def _unpacked(sets: DataFrame) -> DataFrame:
         run, f"id {sets.schema['id'].dataType.simpleString()}, shingle long")
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """One row for each shingle in a document's prefix, with what a comparison needs.
 
     ``k`` shingles of both prefixes must be common to two similar documents.
@@ -148,7 +153,7 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     mine = Window.partitionBy("id")
     ordered = mine.orderBy("df", "shingle")
     place = F.col("n") - F.count("*").over(mine) + F.row_number().over(ordered)
-    need = F.col("n") - _share_column("n")
+    need = F.col("n") - _share_column("n", percent)
     # Without enough common shingles there is no partner.
     placed = common.withColumn("extra", place - need).withColumn("found", F.count("*").over(mine))
     placed = placed.where(F.col("found") >= F.col("n") - need).withColumn("cost", F.sum("df").over(ordered)).where(
@@ -164,36 +169,36 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return prefix.join(sets.drop("shingles"), "id")
 
 
-def _may_be_similar(a: str, b: str) -> Column:
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signatures of the sides ``a`` and ``b`` allow the similarity."""
     differ = reduce(lambda x, y: x + y, [
         F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SIGNATURE_WORDS)])
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (
-        (100 + PERCENT) * differ <= (100 - PERCENT) * (n + m))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
+        (100 + percent) * differ <= (100 - percent) * (n + m))
 
 
-def _neighbours(prefixes: DataFrame) -> DataFrame:
+def _neighbours(prefixes: DataFrame, percent: int) -> DataFrame:
     """A few pairs for each shingle: documents next to each other by size."""
     by_size = Window.partitionBy("shingle").orderBy("n", "id")
     side = F.struct(*[c for c in prefixes.columns if c != "shingle"])
     close = F.array(*[F.lag(side, k).over(by_size) for k in range(1, NEIGHBOURS + 1)])
     pairs = prefixes.select(side.alias("a"), close.alias("close")).select(
-        "a", F.explode("close").alias("b")).where(_may_be_similar("a", "b"))
+        "a", F.explode("close").alias("b")).where(_may_be_similar("a", "b", percent))
     return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
-def _candidates(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs ``a < b`` from different ``groups`` that may be similar."""
     placed = prefixes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     a, b = placed.alias("a"), placed.alias("b")
     near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.col("a.group") != F.col("b.group")) & _may_be_similar("a", "b"))
+                  & (F.col("a.group") != F.col("b.group")) & _may_be_similar("a", "b", percent))
     return near.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
         F.count("*").alias("met"), F.first(F.least("a.k", "b.k")).alias("k")).where("met >= k").select("a", "b")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose whole sets are similar."""
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
 
@@ -203,7 +208,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+                good.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     kind = sets.schema["id"].dataType.simpleString()
@@ -234,21 +239,22 @@ def components(links: DataFrame) -> DataFrame:
     return labels.join(smallest, "label").select(F.col("v.id").alias("id"), "component")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
-    The component is the smallest id that links reach from the document.  Texts of one or two
-    words have one shingle, the whole sequence.  Null texts and those without words have none
+    Documents are linked if their sets of shingles of ``words`` words have a Jaccard similarity
+    of at least ``percent`` / 100.  The component is the smallest id that links reach from the
+    document.  Texts of fewer words have one shingle, the whole sequence.  Null texts and those without words have none
     and stay alone.  Repeated rows and equal texts are in one component; ids should be unique.
     An empty table gives an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    described = cut_lineage(_describe(docs))
-    some = cut_lineage(_screen(described))
-    sets = cut_lineage(_whole_sets(docs.join(some, "doc_id", "left_semi")))
-    prefixes = cut_lineage(_prefixes(sets))
-    first = cut_lineage(_similar(_neighbours(prefixes), sets))
-    rest = _similar(_candidates(prefixes, components(first)), sets)
+    described = cut_lineage(_describe(docs, words, percent))
+    some = cut_lineage(_screen(described, percent))
+    sets = cut_lineage(_whole_sets(docs.join(some, "doc_id", "left_semi"), words))
+    prefixes = cut_lineage(_prefixes(sets, percent))
+    first = cut_lineage(_similar(_neighbours(prefixes, percent), sets, percent))
+    rest = _similar(_candidates(prefixes, components(first), percent), sets, percent)
     groups = components(first.union(rest))
 
     classes = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("id"))
@@ -258,12 +264,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group of similar texts, unchanged."""
-    kept = similar_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    kept = similar_groups(docs, words, percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of similar stored documents."""
-    return similar_groups(read_table(spark, root, "documents"))
+    return similar_groups(read_table(spark, root, "documents"), words=3, percent=90)
