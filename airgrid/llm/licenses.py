@@ -1,16 +1,20 @@
 """Find licence notices and texts by their similarity to templates.
 
-Words are lower-cased and stripped of punctuation.  A passage is a run of lines
-that each hold a pair of neighbouring words from a template.  Passage and template
-are compared by the Dice coefficient of their sets of word pairs.  A coefficient of
-t needs set sizes within t / (2 - t) of each other, so other templates are skipped
-without a comparison.
+Words are lower-cased and stripped of punctuation; line breaks do not matter.
+A passage begins and ends with a pair of neighbouring words from a template, and
+is compared with it by the Dice coefficient of their sets of word pairs.
+
+A coefficient of t or more means that twice the common pairs exceed t times the
+sum of both set sizes.  Of overlapping passages the one with the largest excess
+counts: a whole notice wins over a part of it and over a notice like it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -64,41 +68,67 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
 class Matcher:
     """Finds the passages of a text that are similar to one of ``templates``."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST_DICE):
+    def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE):
         self.least = least
-        self.templates = [(name, word_pairs(text)) for name, text in templates]
+        self.templates = [(name, word_pairs(text), len(WORDS.findall(text))) for name, text in templates]
         self.having = defaultdict(list)
-        for k, (_, pairs) in enumerate(self.templates):
+        for k, (_, pairs, _) in enumerate(self.templates):
             for pair in pairs:
                 self.having[pair].append(k)
 
     def find(self, text: str) -> list[tuple[str, int, int, float]]:
-        """(name, first line, line after the last, coefficient), the best for each line."""
-        runs: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        lines = text.lower().split("\n")
-        for at, line in enumerate(lines):
-            common = self.having.keys() & pairwise(WORDS.findall(line))
-            for k in {k for pair in common for k in self.having[pair]}:
-                if runs[k] and runs[k][-1][1] == at:
-                    runs[k][-1] = runs[k][-1][0], at + 1
-                else:
-                    runs[k].append((at, at + 1))
-        found = []
-        for k, spans in runs.items():
-            name, pairs = self.templates[k]
-            for start, end in spans:
-                own = word_pairs("\n".join(lines[start:end]))
-                small, large = sorted((len(own), len(pairs)))
-                if small < self.least / (2 - self.least) * large:
-                    continue
-                dice = 2 * len(own & pairs) / (small + large)
-                if dice >= self.least:
-                    found.append((-dice, start, end, name))
+        """(name, first line, line after the last, coefficient) of each passage, in order."""
+        lower = text.lower()
+        pairs = list(pairwise(WORDS.findall(lower)))
+        common = Counter(k for pair in self.having.keys() & pairs for k in self.having[pair])
+        part = self.least / (2 - self.least)
+        likely = [k for k, n in common.items() if n >= part * len(self.templates[k][1])]
+        if not likely:
+            return []
+        found = sorted((-excess, start, end, self.templates[k][0], dice)
+                       for k in likely for excess, start, end, dice in self._passages(pairs, k))
         chosen = []
-        for dice, start, end, name in sorted(found):
-            if all(end <= a or b <= start for _, a, b, _ in chosen):
-                chosen.append((name, start, end, -dice))
-        return sorted(chosen, key=lambda c: c[1])
+        for _, start, end, name, dice in found:
+            at = bisect_left(chosen, (start,))
+            if (at == len(chosen) or end < chosen[at][0]) and (at == 0 or chosen[at - 1][1] < start):
+                chosen.insert(at, (start, end, name, dice))
+        if not chosen:
+            return []
+        breaks = [m.start() for m in re.finditer("\n", lower)]
+        places = [m.start() for m in WORDS.finditer(lower)]
+        line = lambda word: bisect_left(breaks, places[word])
+        return [(name, line(start), line(end) + 1, dice) for start, end, name, dice in chosen]
+
+    def _passages(self, pairs: list[tuple[str, str]], k: int) -> Iterator[tuple[float, int, int, float]]:
+        """(excess, first word, last word, coefficient) of the best passage from each start.
+
+        More pairs of the template never make a passage worse, so it consists of whole runs
+        of them and the gaps between.
+        """
+        _, wanted, length = self.templates[k]
+        runs: list[list[int]] = []
+        for at, pair in enumerate(pairs):
+            if pair in wanted:
+                if runs and runs[-1][1] == at:
+                    runs[-1][1] = at + 1
+                else:
+                    runs.append([at, at + 1])
+        longest = length * (2 - self.least) / self.least
+        for first, (start, _) in enumerate(runs):
+            own: set[tuple[str, str]] = set()
+            upto, best = start, None
+            for at in range(first, len(runs)):
+                end = runs[at][1]
+                if own and end - start > longest:
+                    break
+                own.update(pairs[upto:end])
+                upto = end
+                shared, sizes = len(own & wanted), len(own) + len(wanted)
+                excess = 2 * shared - self.least * sizes
+                if 2 * shared / sizes >= self.least and (best is None or excess > best[0]):
+                    best = excess, start, end, 2 * shared / sizes
+            if best:
+                yield best
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
