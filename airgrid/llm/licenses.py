@@ -25,7 +25,26 @@ from airgrid.llm.text import map_texts, read_table
 
 LEAST_DICE = 0.8
 
-#: Common notices and short licence texts, in plain wording.
+#: Creative Commons licences by the words that tell them apart.
+_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: The GNU licences: name, how a notice calls the work, the licence and its version.
+_GNU = (
+    ("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+    ("LGPL-2.0", "library", "Library General", "2"), ("LGPL-2.1", "library", "Lesser General", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General", "3"), ("LGPL-3.0", "program", "Lesser General", "3"),
+    ("AGPL-3.0", "program", "Affero General", "3"))
+
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+
+#: Common notices and short licence texts, in plain wording.  Licences without a template are not found.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -44,17 +63,34 @@ The above copyright notice and this permission notice shall be included in all c
 the Software."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.")
+      for name, _, kind, version in _GNU),
+    *((name, f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.""") for name, work, kind, version in _GNU),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", _BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written permission."""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+any purpose, commercial or non-commercial, and by any means."""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions:"""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind in _COMMONS for version in ("2.0", "3.0", "4.0")),
+    *((f"CC-{kind}-4.0", f"This work is licensed under a Creative Commons {words} 4.0 International License.")
+      for kind, words in _COMMONS.items()),
+    *((f"CC-{kind}-3.0", f"This work is licensed under a Creative Commons {words} 3.0 Unported License.")
+      for kind, words in _COMMONS.items()),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
 )
 
@@ -131,10 +167,10 @@ class Matcher:
                 yield best
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``docs`` with ``licenses`` in place of ``text``: (name, first_line, end_line, dice), by line.
 
-    Lines count from 0, ends are exclusive.  Null and empty texts have none; of equally good
+    ``templates`` are pairs of a licence's name and a notice or text of it.  Lines count from 0, ends are exclusive.  Null and empty texts have none; of equally good
     templates the first by name counts.  Repeated rows give equal results, an empty table an
     empty one.  Every other column stays as it is; a column named ``licenses`` is replaced.
     """
@@ -143,7 +179,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     names = [f.name for f in kind]
 
     def found(texts: pa.Array) -> list[pa.Array]:
-        matcher = Matcher()
+        matcher = Matcher(templates)
         return [pa.array([[dict(zip(names, m, strict=True)) for m in matcher.find(text)]
                           for text in texts.to_pylist()], pa.list_(kind))]
 
