@@ -5,11 +5,12 @@ read in the smallest encoding that holds its characters (hexadecimal, base 32,
 base 36 or base 64) and put to a battery of tests.  A random string must look
 random: its characters even over the alphabet (chi-squared), with neither too
 few nor too many runs of low and high digits, and without serial correlation.
-It must also be too even for ordinary writing.  How even a word of ordinary
-writing can be by chance depends on its length, so that probability is computed
-for the length of each string, and the Benjamini-Hochberg procedure over all
-strings of a text bounds the share of false finds.  Short strings cannot reach
-it, long random ones do.
+It must also be much likelier as a random string than as writing.  Writing keeps
+to one kind of character for longer (small and capital letters, digits, marks) and
+prefers some letters; how much was measured on long words, names and paths.
+Writing reaches a likelihood ratio of x with a probability of at most 1 / x, and
+the Benjamini-Hochberg procedure over all strings of a text bounds the share of
+false finds.  Nearly all random strings of 20 characters reach it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from itertools import accumulate
-from math import erf
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,28 @@ KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGITS, BIG, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Alphabets from small to large, each with the concentration of ordinary writing in it:
-#: alphabet size times the sum of squared letter shares, less one.
-ENCODINGS = (
-    (DIGITS + "abcdef", 1.2), (DIGITS + "ABCDEF", 1.2), (BIG + "234567", 1.1),
-    (DIGITS + SMALL, 1.4), (BIG + SMALL + DIGITS + "+/", 3.2), (BIG + SMALL + DIGITS + "-_", 3.2),
-)
+#: Alphabets from small to large.
+ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", BIG + "234567", DIGITS + SMALL,
+             BIG + SMALL + DIGITS + "+/", BIG + SMALL + DIGITS + "-_")
+#: Measured on 107,000 different strings of 20 and more characters in source code and its
+#: documentation: how often a small letter, capital, digit or mark (rows) is followed by each ...
+FOLLOWED_BY = ((0.833, 0.060, 0.010, 0.097), (0.131, 0.714, 0.015, 0.140),
+               (0.093, 0.070, 0.623, 0.214), (0.471, 0.436, 0.028, 0.065))
+#: ... and the percentage of each letter from a to z.
+LETTERS = (6.9, 1.7, 5.5, 4.1, 11.5, 2.3, 2.3, 1.6, 6.5, 0.3, 1.2, 5.2, 3.6,
+           6.3, 6.3, 4.0, 0.3, 6.9, 7.3, 8.3, 2.8, 1.5, 0.7, 1.3, 1.4, 0.3)
 RANDOM_Z = 3.3  # a random string fails one of the tests less than once in 1,000
 FALSE_SHARE = 1e-4
 
 _VALUES = np.full((len(ENCODINGS), 256), -1, np.int64)
-for _k, (_alphabet, _) in enumerate(ENCODINGS):
+for _k, _alphabet in enumerate(ENCODINGS):
     _VALUES[_k, list(_alphabet.encode())] = np.arange(len(_alphabet))
+_SORT = np.full(256, 3)
+_WRITTEN = np.full(256, log(1 / 4))
+for _k, _alphabet in enumerate((SMALL, BIG, DIGITS)):
+    _SORT[list(_alphabet.encode())] = _k
+    _WRITTEN[list(_alphabet.encode())] = np.log(np.array(LETTERS) / 100) if _k < 2 else log(1 / 10)
+_FOLLOWS = np.log(FOLLOWED_BY)
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -58,10 +69,10 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def writing_probability(string: str) -> float:
-    """How likely ordinary writing is at least as even as ``string``; 1 if it isn't random at all."""
+    """A bound on how likely writing looks as random as ``string``; 1 if it isn't random at all."""
     raw = np.frombuffer(string.rstrip("=").encode(), np.uint8)
     n = len(raw)
-    for values, (alphabet, lean) in zip(_VALUES[:, raw], ENCODINGS, strict=True):
+    for values, alphabet in zip(_VALUES[:, raw], ENCODINGS, strict=True):
         if values.min(initial=0) >= 0:
             break
     else:
@@ -82,9 +93,9 @@ def writing_probability(string: str) -> float:
     centred = values - values.mean()
     if abs((centred[1:] * centred[:-1]).sum()) * n**0.5 > RANDOM_Z * (centred**2).sum():
         return 1.0
-    expected = size - 1 + n * lean
-    z = (uneven - expected) / (2 * (size - 1 + 2 * n * lean)) ** 0.5
-    return 0.5 * (1 + erf(z / 2**0.5))
+    sort = _SORT[raw]
+    written = log(1 / 4) + _FOLLOWS[sort[:-1], sort[1:]].sum() + _WRITTEN[raw].sum()
+    return exp(min(written + n * log(size), 0))
 
 
 def random_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
