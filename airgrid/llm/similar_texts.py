@@ -265,8 +265,26 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of similar texts, unchanged."""
-    kept = similar_groups(docs, words, percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    """The rows of ``docs`` with the smallest id of their group of similar texts, unchanged.
+
+    Rows without an id are grouped like all others, each as a document of its own that comes
+    after those with an id.
+    """
+    nameless = docs.where("doc_id is null")
+    if not nameless.isEmpty():
+        # The new ids must stay the same each time the rows are read.
+        nameless = cut_lineage(nameless.withColumn("_own", F.monotonically_increasing_id()))
+        text = docs.schema["doc_id"].dataType.simpleString() == "string"
+        kind = "string" if text else "decimal(38,0)"
+        last = F.lit(docs.agg(F.max("doc_id")).first()[0] or (0, "")[text])
+        own = F.concat(last, F.lit("_"), "_own") if text else last.cast(kind) + F.col("_own") + 1
+        every = docs.withColumn("_own", F.col("doc_id").cast(kind)).where("doc_id is not null").union(
+            nameless.withColumn("_own", own.cast(kind)))
+        every = every.withColumnsRenamed({"doc_id": "_id", "_own": "doc_id"})
+        return one_of_each_group(every, words, percent).drop("doc_id").withColumnRenamed(
+            "_id", "doc_id").select(docs.columns)
+    groups = similar_groups(docs, words, percent)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
