@@ -34,6 +34,8 @@ DIMENSIONS = 8
 #: Words of a passage: in the first look at a text, and from then on.
 FIRST_PASSAGE, PASSAGE = 200, 4
 SECOND_LOOKS = 2
+#: Passages that a clean text shows besides its worst.
+OTHER_PASSAGES = 4
 TURNS, BATCH, RATE = 6, 256, 0.03
 
 
@@ -121,7 +123,7 @@ def passage_bags(words: pa.DictionaryArray, spans: list[tuple[int, int]]) -> lis
 
 
 def _looked_at(labelled: DataFrame, model: ToxicityModel | None) -> tuple[list, np.ndarray]:
-    """Bags and labels of passages: the most toxic of each text, and of clean texts one more."""
+    """Bags and labels of passages: the most toxic of each text, and of clean texts some more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -135,9 +137,10 @@ def _looked_at(labelled: DataFrame, model: ToxicityModel | None) -> tuple[list,
                 if span:
                     spans.append(span)
                     labels.append(label)
-                if not span or not label:
-                    # The number of words decides the place, so that a rerun finds the same one.
-                    at = a + int(b - a) * 2_654_435_761 % max(int(b - a) - size + 1, 1)
+                more = OTHER_PASSAGES if span and not label else not span
+                for k in range(1, more + 1):
+                    # The number of words decides the places, so that a rerun finds the same ones.
+                    at = a + k * int(b - a) * 2_654_435_761 % max(int(b - a) - size + 1, 1)
                     spans.append((at, min(at + size, b)))
                     labels.append(label)
             bags = passage_bags(words, spans)

@@ -1,5 +1,6 @@
 """Toxicity scores on made-up texts whose insults are invented words, and on held-out labels."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -45,12 +46,13 @@ def test_one_kind_of_label_gives_its_share(spark):
     assert none.score(pa.array(["a"]))[0] == 0.5
 
 
-def test_held_out_labels(spark, root):
+def test_held_out_labels(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = document_toxicity(spark, root)
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
     judged = scored.where("held_out").join(labels, "doc_id").collect()
     clean = [r["score"] for r in judged if not r["toxic"]]
     toxic = [r["score"] for r in judged if r["toxic"]]
     above = sum(a > b for a in toxic for b in clean) / (len(toxic) * len(clean))
-    assert above > 0.75
+    assert above > 0.85
     assert sum(s >= 0.5 for s in clean) <= 0.05 * len(clean)
