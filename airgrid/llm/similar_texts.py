@@ -69,31 +69,41 @@ def _share_column(n: str, percent: int) -> Column:
     return F.floor((percent * F.col(n) + 99) / 100)
 
 
-def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, size and 128-bit ``key`` of each set, and its ``prefix`` for the screen."""
+def _describe(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, size, 128-bit ``key`` and its first half ``k`` of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets = shingle_sets(pc.fill_null(batch.column("text"), ""), words)
-            heads = [s[:len(s) - _must_share(len(s), percent) + len(s) // SCREEN_PART + 1].view(np.int64)
-                     for s in sets]
-            offsets = np.cumsum([0, *map(len, heads)], dtype=np.int32)
+            keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(offsets, np.concatenate(heads))],
-                ["doc_id", "n", "key", "prefix"])
+                batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
+                pa.array(np.frombuffer(b"".join(keys), np.int64)[::2])], ["doc_id", "n", "key", "k"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, key binary, prefix array<long>")
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, key binary, k long")
+
+
+def _heads(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row (``k``, ``shingle``) for each shingle in the prefix that the screen looks at."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            sets = [s for s in shingle_sets(pc.fill_null(batch.column("text"), ""), words) if len(s)]
+            keys = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), np.int64)[::2]
+            heads = [s[:len(s) - _must_share(len(s), percent) + len(s) // SCREEN_PART + 1] for s in sets]
+            shingles = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
+            owners = np.repeat(keys, np.fromiter(map(len, heads), np.int64, len(heads)))
+            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(shingles)], ["k", "shingle"])
+
+    return docs.select("text").mapInArrow(run, "k long, shingle long")
 
 
-def _screen(described: DataFrame, percent: int) -> DataFrame:
+def _screen(described: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Ids that stand for the classes which can have a partner."""
-    filled = described.where("n > 0").withColumn("k", F.xxhash64("key"))
-    classes = filled.groupBy("k").agg(
+    classes = described.where("n > 0").groupBy("k").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.count("*").alias("copies"))
-    places = filled.select("k", F.explode("prefix").alias("shingle")).repartition("shingle")
+    places = heads.repartition("shingle")
     shared = places.groupBy("shingle").agg(F.min("k").alias("a"), F.max("k").alias("b")).where("a != b")
     counts = places.join(shared, "shingle", "left_semi").groupBy("k").agg(F.count("*").alias("found"))
     # Every copy of a set counts its prefix again.
@@ -142,9 +152,10 @@ def _unpacked(sets: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row for each shingle in a document's prefix, with what a comparison needs.
+    """``id``, size and signature of each document, and its ``prefix`` from rare to frequent shingles.
 
-    ``k`` shingles of both prefixes must be common to two similar documents.
+    ``k`` shingles of both prefixes must be common to two similar documents.  Documents that
+    cannot have a partner are left out.
     """
     places = _unpacked(sets).repartition("shingle")
     counts = places.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
@@ -163,9 +174,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                         F.greatest(F.col("extra"), F.lit(1)).alias("k"))
     chosen = F.when(F.max("extra").over(mine) < 1, F.lit(1)).otherwise(
         F.min(F.when(F.col("extra") >= 1, estimate)).over(mine)["k"])
-    prefix = placed.withColumn("k", chosen).where("extra <= k").select("id", "k", "shingle")
-
-    bits = [c for c in sets.columns if c[0] == "s" and c[1:].isdigit()]
+    prefix = placed.withColumn("k", chosen).where("extra <= k").groupBy("id", "k").agg(
+        F.sort_array(F.collect_list(F.struct("df", "shingle")))["shingle"].alias("prefix"))
     return prefix.join(sets.drop("shingles"), "id")
 
 
@@ -181,21 +191,36 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 def _neighbours(prefixes: DataFrame, percent: int) -> DataFrame:
     """A few pairs for each shingle: documents next to each other by size."""
     by_size = Window.partitionBy("shingle").orderBy("n", "id")
-    side = F.struct(*[c for c in prefixes.columns if c != "shingle"])
+    side = F.struct("id", "n", *[f"s{k}" for k in range(SIGNATURE_WORDS)])
     close = F.array(*[F.lag(side, k).over(by_size) for k in range(1, NEIGHBOURS + 1)])
-    pairs = prefixes.select(side.alias("a"), close.alias("close")).select(
+    pairs = prefixes.withColumn("shingle", F.explode("prefix")).select(side.alias("a"), close.alias("close")).select(
         "a", F.explode("close").alias("b")).where(_may_be_similar("a", "b", percent))
     return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a < b`` from different ``groups`` that may be similar."""
-    placed = prefixes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    a, b = placed.alias("a"), placed.alias("b")
-    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.col("a.group") != F.col("b.group")) & _may_be_similar("a", "b", percent))
-    return near.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-        F.count("*").alias("met"), F.first(F.least("a.k", "b.k")).alias("k")).where("met >= k").select("a", "b")
+    """All pairs ``a < b`` from different ``groups`` that may be similar.
+
+    Documents meet at each shingle that both prefixes hold, but make a pair only at the first
+    one.  What both hold in common also bounds how much their sets can share: beyond the end of
+    a prefix, no more than what is left of its set.
+    """
+    placed = prefixes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    places = placed.select("id", "group", F.posexplode("prefix").alias("place", "shingle"))
+    between = places.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    shared = places.join(between, "shingle", "left_semi").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "shingle")))["shingle"].alias("prefix"))
+    rows = placed.drop("prefix").join(shared, "id").withColumn("shingle", F.explode("prefix"))
+
+    a, b = rows.alias("a"), rows.alias("b")
+    common = F.array_intersect("a.prefix", "b.prefix")
+    n, m = F.col("a.n"), F.col("b.n")
+    left = F.greatest(_share_column("a.n", percent) - F.col("a.k"), _share_column("b.n", percent) - F.col("b.k"), F.lit(0))
+    enough = (F.size(common) >= F.least("a.k", "b.k")) & (
+        (100 + percent) * (F.size(common) + left) >= percent * (n + m))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                  & (F.col("a.group") != F.col("b.group")) & _may_be_similar("a", "b", percent)
+                  & (common[0] == F.col("a.shingle")) & enough).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,8 +274,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     An empty table gives an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    described = cut_lineage(_describe(docs, words, percent))
-    some = cut_lineage(_screen(described, percent))
+    described = cut_lineage(_describe(docs, words))
+    some = cut_lineage(_screen(described, _heads(docs, words, percent), percent))
     sets = cut_lineage(_whole_sets(docs.join(some, "doc_id", "left_semi"), words))
     prefixes = cut_lineage(_prefixes(sets, percent))
     first = cut_lineage(_similar(_neighbours(prefixes, percent), sets, percent))
