@@ -3,11 +3,12 @@
 A sequence of tokens is the encoding of its bytes exactly if every two
 neighbours are the encoding of theirs.  So a small non-deterministic transducer
 encodes: it walks a trie of the tokens' bytes, and at the end of a token it may
-emit it and start anew if the token fits the one before.  Its deterministic form
-keeps all walks that are still possible, and emits a token once all of them
-agree on it; as every walk ends within the longest token, that takes a bounded
-look ahead.  States and transitions are made when a text first needs them and
-then kept, so a byte costs one table look-up.
+emit it and start anew if the token fits the one before.  At each byte exactly one
+token can end that way, the last one of the encoding up to there.  The deterministic
+form keeps all walks that are still possible and writes down that token.  Once no
+longer token is open, the written tokens give all that are certain, last one first.
+States and transitions are made when a text first needs them and then kept, so a
+byte costs one table look-up.
 
 Decoding feeds the tokens' bytes to an incremental UTF-8 decoder, so characters
 that are split between tokens come out whole.
@@ -19,30 +20,52 @@ import base64
 import codecs
 import hashlib
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.text import map_texts, pieces, read_table
 
-#: How the rank files' vocabularies split a text before encoding; white space is Unicode's.
-WHITE_SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    .replace(r"[^\s", "[^" + WHITE_SPACE).replace(r"\S", "[^" + WHITE_SPACE + "]")
-    .replace(r"\s", "[" + WHITE_SPACE + "]"))
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Most states, and most pieces of text, that a process remembers; older ones are dropped and made
-#: again if needed.  Where tokens are returned, they need the memory, so less is remembered.
+#: Most states, and about half the pieces of text, that a process remembers; older ones are dropped
+#: and made again if needed.  Where tokens are returned, they need the memory, so less is remembered.
 REMEMBERED = 300_000
 REMEMBERED_WITH_TOKENS = 100_000
 NEVER = 1 << 60
+#: Bytes after which the transducer looks whether it can emit what it holds.
+LOOK_AHEAD = 4096
+#: Longer parts of the split are not remembered; they hardly come again.
+LONGEST_KEPT = 64
+
+
+@lru_cache(maxsize=1)
+def split_pattern() -> re.Pattern:
+    """How the rank files' vocabularies split a text before encoding.
+
+    Letters, numbers and white space are those of the library that the vocabularies were made
+    for, whose version of Unicode differs from Python's.
+    """
+    single = {bytes([b]): b for b in range(256)}
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+
+    def members(pattern: str) -> str:
+        # Characters that the pattern does not match are left out of the encoding.
+        kept = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        codes = np.frombuffer(bytes(kept.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)
+        starts = np.flatnonzero(np.diff(codes.astype(np.int64), prepend=-2) != 1)
+        ends = np.append(starts[1:], len(codes)) - 1
+        return "".join(f"\\U{codes[i]:08x}-\\U{codes[j]:08x}" for i, j in zip(starts, ends, strict=True))
+
+    letter, number, space = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+                      f"|[{space}]+(?![^{space}])|[{space}]+")
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -57,6 +80,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.next_node: dict[int, int] = {}  # node * 256 + byte
         self.token_at: dict[int, int] = {}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         nodes = 1
         for token, rank in ranks.items():
             if self.merged(token) != (rank,):
@@ -68,16 +92,17 @@ class Transducer:
                     node = self.next_node[edge] = nodes
                     nodes += 1
             self.token_at[node] = rank
+        self.inner = {edge >> 8 for edge in self.next_node}  # nodes that a longer token goes through
         self.edges: dict[int, tuple] = {}
         self.clear()
 
     def clear(self) -> None:
         """Forget the deterministic states; they are made again as needed."""
         self.fits: dict[int, bool] = {}
-        start = ((-1, 0, ()),)
+        start = ((-1, 0),)
         self.states = [start]
         self.numbers = {start: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def _next_merge(self, parts: list[bytes]) -> tuple[int, int]:
         """Rank and place of the next merge: lowest rank, leftmost first."""
@@ -142,43 +167,50 @@ class Transducer:
                     j += 1
         return self.fits[pair]
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that are certain by then."""
-        walks, certain, shortest = [], (), NEVER
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after ``byte`` and the token that ends there."""
+        walks, ended = [], None
         next_node, token_at, fits = self.next_node, self.token_at, self.fits
-        for before, node, held in self.states[state]:
+        for before, node in self.states[state]:
             node = next_node.get(node << 8 | byte)
             if node is None:
                 continue
-            walks.append((before, node, held))
-            shortest = min(shortest, len(held))
-            token = token_at.get(node)
-            if token is not None:
+            if node in self.inner:
+                walks.append((before, node))
+            if ended is None and (token := token_at.get(node)) is not None:
                 fit = fits.get(before << 20 | token)
                 if self._fit(before, token) if fit is None else fit:
-                    walks.append((token, 0, (*held, token)))
-        if shortest:
-            certain = os.path.commonprefix([held for _, _, held in walks])
-            walks = [(before, node, held[len(certain):]) for before, node, held in walks]
-        after = tuple(walks)
+                    ended = token
+        after = (*walks, (ended, 0))
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        self.moves[state << 8 | byte] = number, certain
-        return number, certain
+        self.moves[state << 8 | byte] = found = number, ended
+        return found
+
+    def _emit(self, ends: list[int]) -> list[int]:
+        """The tokens up to the last byte, of which ``ends`` has the one that ends at each byte."""
+        out, at = [], len(ends)
+        while at:
+            out.append(ends[at - 1])
+            at -= self.sizes[ends[at - 1]]
+        return out[::-1]
 
     def encode(self, text: bytes) -> list[int]:
         if len(self.states) > self.most:
             self.clear()
-        moves, state, out = self.moves, 0, []
-        for byte in text:
-            found = moves.get(state << 8 | byte)
-            if found is None:
-                found = self._move(state, byte)
-            state, certain = found
-            if certain:
-                out += certain
-        return out + next(list(held) for _, node, held in self.states[state] if not node)
+        moves, state, ends, out = self.moves, 0, [], []
+        for start in range(0, len(text), LOOK_AHEAD):
+            if len(self.states[state]) == 1:  # no longer token is open
+                out += self._emit(ends)
+                ends = []
+            for byte in text[start:start + LOOK_AHEAD]:
+                found = moves.get(state << 8 | byte)
+                if found is None:
+                    found = self._move(state, byte)
+                state, token = found
+                ends.append(token)
+        return out + self._emit(ends)
 
 
 class Tokenizer:
@@ -186,18 +218,27 @@ class Tokenizer:
 
     def __init__(self, ranks: dict[bytes, int], most: int = REMEMBERED):
         self.transducer, self.most = Transducer(ranks, most), most
+        self.split = split_pattern().findall
         self.known: dict[str, tuple[int, ...] | None] = {}
         self.older: dict[str, tuple[int, ...] | None] = {}
+        self.parts: dict[str, list[int]] = {}
 
     def forget(self) -> None:
         """Drop all that was learned from texts."""
-        self.known, self.older = {}, {}
+        self.known, self.older, self.parts = {}, {}, {}
         self.transducer.edges.clear()
         self.transducer.clear()
 
     def _encode(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(
-            self.transducer.encode(part.encode()) for part in SPLIT.findall(text)))
+        out, parts = [], self.parts
+        for part in self.split(text):
+            found = parts.get(part)
+            if found is None:
+                found = self.transducer.encode(part.encode())
+                if len(part) <= LONGEST_KEPT:
+                    parts[part] = found
+            out += found
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """The tokens of ``text``.
@@ -205,8 +246,8 @@ class Tokenizer:
         A single space between other characters always starts a part of the split, so what
         stands between spaces is encoded once and then looked up.
         """
-        if len(self.known) > self.most // 2:
-            self.known, self.older = {}, self.known
+        if len(self.known) > self.most:
+            self.known, self.older, self.parts = {}, self.known, {}
         first, *rest = text.split(" ")
         known, older = self.known, self.older
         for piece in {piece for piece in rest if piece not in known}:

@@ -21,6 +21,7 @@ from airgrid.session import cut_lineage
 WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
 ROWS_PER_RANGE = 200
+RANGES_PER_BLOCK = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -51,6 +52,54 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         F.least(F.col("cap"), level * F.col("w")), F.col("cap")).alias("target"))
 
 
+def _with_offsets(sums: DataFrame) -> DataFrame:
+    """``sums`` (``source, part, n``) with ``offset``, the words of the source in earlier ranges.
+
+    Ranges are first summed up in blocks, so no task sees all ranges of a source.
+    """
+    blocks = sums.withColumn("block", F.floor(F.col("part") / RANGES_PER_BLOCK))
+    whole = blocks.groupBy("source", "block").agg(F.sum("n").alias("whole")).withColumn(
+        "start", F.sum("whole").over(Window.partitionBy("source").orderBy("block")) - F.col("whole"))
+    upto = F.sum("n").over(Window.partitionBy("source", "block").orderBy("part"))
+    inside = blocks.withColumn("before", upto - F.col("n")).alias("i")
+    same = F.col("i.source").eqNullSafe(F.col("w.source")) & (F.col("i.block") == F.col("w.block"))
+    return inside.join(whole.alias("w"), same).select(
+        "i.source", "i.part", (F.col("start") + F.col("before")).alias("offset"))
+
+
+def _taken(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, seed: int, keep: bool) -> DataFrame:
+    """``row`` (that of ``docs``, with ``keep``) or ``doc_id``, and ``size, source_size, target, taken``.
+
+    Rows without an id are dealt by their text.  Each row counts by itself, whatever its id.
+    """
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    sized = docs.select(
+        F.struct("*").alias("row") if keep else F.col("doc_id"), F.col("source"), key.alias("key"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    small = cut_lineage(sized.select("source", "key", "size") if keep else sized)
+    targets = source_targets(small.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_epochs)
+
+    ranges = small.count() // ROWS_PER_RANGE + 1
+    part = F.shiftright(F.shiftrightunsigned("key", 33) * F.lit(ranges), 31).alias("part")
+    sums = small.groupBy("source", part).agg(F.sum("size").alias("n"))
+    starts = _with_offsets(sums).alias("o").join(
+        targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source"))).select(
+            "o.source", "part", "offset", "source_size", "target")
+
+    # Rows that are equal in all of these are interchangeable.
+    ties = ["key", "size", F.xxhash64("row") if keep else "doc_id"]
+    inside = Window.partitionBy("source", "part").orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
+    placed = (sized if keep else small).withColumn("part", part).withColumn(
+        "ahead", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    joined = placed.alias("p").join(starts.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))
+                                    & (F.col("p.part") == F.col("s.part")))
+    budget = F.floor("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    rest = budget - epochs * F.col("source_size") - F.col("offset") - F.col("ahead")
+    taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    return joined.select("row" if keep else "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 most_epochs: int = MOST_EPOCHS, seed: int = 17) -> DataFrame:
     """Words to take from each document: ``doc_id, size, source_size, target, taken``.
@@ -62,33 +111,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     other, as their running sums count each; an empty table gives an empty result.  Other
     columns of ``docs`` are ignored.  The same rows give the same mix again.
     """
-    spark = docs.sparkSession
-    sized = cut_lineage(docs.select(
-        "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("key")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, most_epochs)
-
-    ranges = sized.count() // ROWS_PER_RANGE + 1
-    part = F.shiftright(F.shiftrightunsigned("key", 33) * F.lit(ranges), 31)
-    keyed = sized.withColumn("part", part)
-    sums = keyed.groupBy("source", "part").agg(F.sum("size").alias("n"))
-    upto = F.sum("n").over(Window.partitionBy("source").orderBy("part"))
-    starts = sums.withColumn("offset", upto - F.col("n"))
-    starts = starts.join(targets, starts["source"].eqNullSafe(targets["source"])).select(
-        starts["source"], "part", "offset", "source_size", "target")
-
-    inside = Window.partitionBy("source", "part").orderBy("key", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, -1)
-    placed = keyed.withColumn("ahead", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    joined = placed.join(starts, placed["source"].eqNullSafe(starts["source"])
-                         & (placed["part"] == starts["part"]))
-    budget = F.floor("target").cast("long")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - epochs * F.col("source_size") - F.col("offset") - F.col("ahead")
-    taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return joined.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return _taken(docs, weights, most_epochs, seed, keep=False)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -97,21 +120,19 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
     The last copy of a document that is cut ends after the last word taken from it; every
     other copy is whole.  ``n_chars``, where there is one, follows the text.  Documents of
-    which nothing is taken are left out.  ``doc_id`` must be unique, as in a stored table.
+    which nothing is taken are left out, those without words always.  Rows without an id and
+    repeated rows are documents like all others.  All other columns stay as they are.
     """
-    mix = mix_sources(docs, weights, most_epochs, seed).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    last = F.col("_taken") - F.col("_size") * F.col("_epoch")
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    epochs = docs.join(mix, docs["doc_id"].eqNullSafe(F.col("_id"))).where("_taken > 0").withColumn(
-        "_epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(last >= F.col("_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), last.cast("int")), ""))
-    out = epochs.withColumn("text", text)
+    epochs = _taken(docs, weights, most_epochs, seed, keep=True).where("taken > 0").withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
+    last = F.col("taken") - F.col("size") * F.col("epoch")
+    words = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), last.cast("int")), "")
+    text = F.when(last >= F.col("size"), F.col("row.text")).otherwise(cut)
+    out = epochs.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.text import byte_sums, map_texts, read_table, word_lists
+from airgrid.llm.text import byte_sums, map_texts, read_table, with_rows, word_lists
 
 LEAST_WORDS = 50
 SYMBOLS = "#*$%&|<>"
@@ -143,11 +143,12 @@ def too_repetitive(share: float = MOST_REPEATED_SHARE, longest: int = LONGEST_RE
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, unchanged.  Null and empty texts do not pass."""
-    measured = measure_quality(docs.withColumn("_text", F.col("text")).withColumnRenamed(
-        "text", "_kept").withColumnRenamed("_text", "text"))
-    good = measured.where(~base_failure() & ~too_repetitive()).withColumnRenamed("_kept", "text")
-    return good.select(docs.columns)
+    """The rows of ``docs`` that pass the rules, unchanged.
+
+    Null and empty texts do not pass.  Repeated rows all pass or all go, rows without an id are
+    judged like others, and an empty table stays empty.
+    """
+    return measure_quality(with_rows(docs)).where(~base_failure() & ~too_repetitive()).select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -136,6 +136,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[REDACTED]``; ``n_chars`` follows.
 
     Texts without secrets, null ones included, stay as they are, and so do all other columns.
+    Repeated rows give equal results, and an empty table stays empty.
     """
 
     def clean(texts: pa.Array) -> list[pa.Array]:
@@ -150,11 +151,15 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
             out.append("".join(parts) + text[at:])
         return [pa.array(out, pa.string())]
 
-    out = map_texts(docs.withColumn("_text", F.col("text")).withColumn("_none", F.isnull("text")),
-                    "_text", {"text": "string"}, clean)
+    # The text itself need not come back twice.
+    cleaned = map_texts(docs.select(F.struct(*[c for c in docs.columns if c != "text"],
+                                             F.isnull("text").alias("text")).alias("row"), "text"),
+                        "text", {"clean": "string"}, clean)
+    text = F.when(~F.col("row.text"), F.col("clean"))
+    out = cleaned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.withColumn("text", F.expr("if(_none, null, text)")).select(docs.columns)
+    return out.select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -103,9 +103,9 @@ def _screen(described: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Ids that stand for the classes which can have a partner."""
     classes = described.where("n > 0").groupBy("k").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.count("*").alias("copies"))
-    places = heads.repartition("shingle")
-    shared = places.groupBy("shingle").agg(F.min("k").alias("a"), F.max("k").alias("b")).where("a != b")
-    counts = places.join(shared, "shingle", "left_semi").groupBy("k").agg(F.count("*").alias("found"))
+    holders = Window.partitionBy("shingle")
+    shared = heads.select("k", F.min("k").over(holders).alias("a"), F.max("k").over(holders).alias("b")).where("a != b")
+    counts = shared.groupBy("k").agg(F.count("*").alias("found"))
     # Every copy of a set counts its prefix again.
     least = F.floor(_share_column("n", percent) / SCREEN_PART) + 1
     return counts.join(classes, "k").where(F.col("found") >= least * F.col("copies")).select("doc_id")
@@ -289,28 +289,37 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         "doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"))
 
 
+def _with_own_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with unique ids: those without an id, or with one that others have too, get new ones.
+
+    New ids come after all others.
+    """
+    shared = cut_lineage(rows.groupBy("doc_id").agg(F.count("*").alias("n")).where(
+        "n > 1 or doc_id is null").select(F.col("doc_id").alias("shared")))
+    if shared.isEmpty():
+        return rows
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    # The new ids must stay the same each time the rows are read.
+    renamed = cut_lineage(rows.join(shared, same, "left_semi").withColumn("own", F.monotonically_increasing_id()))
+    text = rows.schema["doc_id"].dataType.simpleString() == "string"
+    kind = "string" if text else "decimal(38,0)"
+    last = F.lit(rows.agg(F.max("doc_id")).first()[0] or (0, "")[text])
+    own = F.concat(last, F.lit("_"), "own") if text else last.cast(kind) + F.col("own") + 1
+    return rows.join(shared, same, "left_anti").withColumn("doc_id", F.col("doc_id").cast(kind)).unionByName(
+        renamed.withColumn("doc_id", own.cast(kind)).drop("own"))
+
+
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of similar texts, unchanged.
+    """One row of each group of similar texts, that with the smallest id, unchanged.
 
-    Rows without an id are grouped like all others, each as a document of its own that comes
-    after those with an id.
+    Rows without an id, and rows that share one, are documents of their own that come after all
+    others; so of repeated rows one stays.  Rows without words are similar to nothing and all
+    stay.  An empty table stays empty.
     """
-    nameless = docs.where("doc_id is null")
-    if not nameless.isEmpty():
-        # The new ids must stay the same each time the rows are read.
-        nameless = cut_lineage(nameless.withColumn("_own", F.monotonically_increasing_id()))
-        text = docs.schema["doc_id"].dataType.simpleString() == "string"
-        kind = "string" if text else "decimal(38,0)"
-        last = F.lit(docs.agg(F.max("doc_id")).first()[0] or (0, "")[text])
-        own = F.concat(last, F.lit("_"), "_own") if text else last.cast(kind) + F.col("_own") + 1
-        every = docs.withColumn("_own", F.col("doc_id").cast(kind)).where("doc_id is not null").union(
-            nameless.withColumn("_own", own.cast(kind)))
-        every = every.withColumnsRenamed({"doc_id": "_id", "_own": "doc_id"})
-        return one_of_each_group(every, words, percent).drop("doc_id").withColumnRenamed(
-            "_id", "doc_id").select(docs.columns)
-    groups = similar_groups(docs, words, percent)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = _with_own_ids(docs.select(F.struct("*").alias("row"), "text", "doc_id"))
+    groups = similar_groups(rows.select("doc_id", "text"), words, percent)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return rows.select("doc_id", "row").join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

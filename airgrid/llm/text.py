@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 << 20
@@ -45,16 +47,22 @@ def map_texts(df: DataFrame, column: str, made: dict[str, str],
     empty) and returns one array per new column.  ``finish`` is called at the end of each task.
     """
     kept = [c for c in df.columns if c != column and c not in made]
-    types = {c: df.schema[c].dataType.simpleString() for c in kept} | made
+    schema = StructType([df.schema[c] for c in kept]
+                        + StructType.fromDDL(", ".join(f"`{c}` {kind}" for c, kind in made.items())).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, column):
             values = row_values(pc.fill_null(batch.column(column), ""))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + values, list(types))
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + values, schema.names)
         if finish:
             finish()
 
-    return df.mapInArrow(run, ", ".join(f"`{c}` {kind}" for c, kind in types.items()))
+    return df.mapInArrow(run, schema)
+
+
+def with_rows(df: DataFrame) -> DataFrame:
+    """``text``, and ``row`` with all columns, so that no column that an operator adds can clash."""
+    return df.select(F.struct("*").alias("row"), "text")
 
 
 def byte_sums(texts: pa.Array, table: np.ndarray) -> np.ndarray:
