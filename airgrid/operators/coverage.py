@@ -1,4 +1,4 @@
-"""Runs of hours: where a station's readings stop and resume, and where they stay high."""
+"""Runs of hours: where readings stop and resume, at one station or many at once, and where they stay high."""
 
 from __future__ import annotations
 
@@ -51,6 +51,56 @@ def exceedance_streaks(readings: DataFrame, threshold: float = HEALTH_THRESHOLD)
         at(F.col("b.n") - F.col("b.first") - 1).alias("streak_end"))
 
 
+def network_incidents(readings: DataFrame, percent: float = 5.0, year: int = YEAR) -> DataFrame:
+    """Unbroken series of hours in which at least ``percent`` % of the watched stations, and two, are out.
+
+    A station is watched from its first to its last hour with a reading.  Watched and out
+    stations are counted by a sweep: each stretch adds one at its start and takes it away after
+    its end.  The sweep sees one row per hour of the year, however many stations there are.
+    """
+    hour = (F.unix_micros(utc_hour_start("ts")) / F.lit(MICROS_PER_HOUR)).cast("long")
+    watched = filters.year_filter(readings, year).groupBy("station_id").agg(
+        F.min(hour).alias("first"), F.max(hour).alias("last"))
+    out = station_outages(readings, year=year).select("station_id", *[
+        (F.unix_micros(c) / F.lit(MICROS_PER_HOUR)).cast("long").alias(name)
+        for c, name in (("gap_start", "first"), ("gap_end", "last"))])
+
+    def edges(stretches: DataFrame, name: str) -> DataFrame:
+        step = F.explode(F.array(F.struct(F.col("first").alias("h"), F.lit(1).alias("n")),
+                                 F.struct((F.col("last") + 1).alias("h"), F.lit(-1).alias("n")))).alias("e")
+        return stretches.select(step).groupBy(F.col("e.h").alias("h")).agg(F.sum("e.n").alias(name))
+
+    by_hour = Window.orderBy("h")
+    counts = edges(watched, "watched").join(edges(out, "out"), "h", "full").select(
+        "h", F.lead("h").over(by_hour).alias("until"), *[
+            F.sum(F.coalesce(c, F.lit(0))).over(by_hour).alias(c) for c in ("watched", "out")])
+    bad = counts.where((F.col("out") >= 2) & (100 * F.col("out") >= F.lit(percent) * F.col("watched"))).select(
+        F.explode(F.sequence("h", F.col("until") - 1)).alias("h"), "out")
+    # Hours of one incident and their positions rise together.
+    bad = bad.withColumn("incident", F.col("h") - F.row_number().over(by_hour))
+    missing = out.select("station_id", F.explode(F.sequence("first", "last")).alias("h"))
+    stations = missing.join(F.broadcast(bad.drop("out")), "h").groupBy("incident").agg(
+        F.countDistinct("station_id").alias("stations"))
+    at = lambda h: F.timestamp_micros(h * F.lit(MICROS_PER_HOUR))
+    return bad.groupBy("incident").agg(
+        at(F.min("h")).alias("incident_start"), at(F.max("h")).alias("incident_end"), F.count("*").alias("hours"),
+        F.max("out").alias("peak_out")).join(stations, "incident").select(
+            "incident_start", "incident_end", "hours", "stations", "peak_out")
+
+
+NETWORK_INCIDENTS_SQL = """
+WITH r AS (SELECT DISTINCT station_id, date_trunc('hour', timezone('UTC', ts)) AS h FROM readings
+           WHERE ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+w AS (SELECT station_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM r GROUP BY station_id),
+o AS (SELECT w.*, r.h IS NULL AS is_out FROM w LEFT JOIN r USING (station_id, h)),
+c AS (SELECT h, count(*) AS watched, count(*) FILTER (WHERE is_out) AS n FROM o GROUP BY h),
+b AS (SELECT h, n, h - row_number() OVER (ORDER BY h) * INTERVAL 1 HOUR AS incident FROM c
+      WHERE n >= 2 AND 100 * n >= 5 * watched)
+SELECT timezone('UTC', min(b.h)) AS incident_start, timezone('UTC', max(b.h)) AS incident_end,
+       count(DISTINCT b.h) AS hours, count(DISTINCT station_id) AS stations, max(b.n) AS peak_out
+FROM b JOIN o ON o.h = b.h AND is_out GROUP BY incident
+"""
+
 STATION_OUTAGES_SQL = """
 WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', timezone('UTC', ts)) AS h FROM readings
            WHERE ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),

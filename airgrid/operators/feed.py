@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.config import ERROR_CODE, HEALTH_THRESHOLD, MEASURES, YEAR
-from airgrid.functions.calendar import utc_date, utc_hour_start, year_bounds
+from airgrid.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour_start, year_bounds
 from airgrid.functions.parameters import resolve_measure
 from airgrid.functions.values import nan_to_null
 
@@ -45,6 +45,27 @@ def latest_values(feed: DataFrame) -> DataFrame:
                       F.col("_l.received_at").alias("received_at"))
 
 
+def daily_mean_revisions(feed: DataFrame, wait_hours: float = 6.0) -> DataFrame:
+    """Each location's daily PM2.5 mean as known ``wait_hours`` after the day's end, and the final one.
+
+    Both are means of the latest values known by then; missing values and error codes do not
+    count.  A correction can remove a value, so either mean may be missing.
+    """
+    pm25 = with_measure(feed).where("measure = 'pm25'")
+    day_end = (F.unix_date(utc_date("ts")) + 1) * F.lit(MICROS_PER_DAY)
+    known = F.unix_micros("received_at") <= day_end + F.lit(int(wait_hours * MICROS_PER_HOUR))
+    last = pm25.groupBy(*LATEST_KEY).agg(
+        F.max(F.when(known, latest_struct())).alias("early"), F.max(latest_struct()).alias("final"))
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), f"{side}.location_id", f"{side}.value")
+                                for side in ("early", "final")])).alias("s")
+    values = last.select(utc_date("ts").alias("date"), sides).select("date", "s.*").where(F.col("value") != ERROR_CODE)
+    of = lambda side: F.when(F.col("side") == side, F.col("value"))
+    return values.groupBy("location_id", "date").agg(
+        F.count(of("early")).alias("early_n"), F.count(of("final")).alias("final_n"),
+        F.avg(of("early")).alias("early_mean"), F.avg(of("final")).alias("final_mean")).withColumn(
+            "change", F.col("final_mean") - F.col("early_mean"))
+
+
 def late_arrivals(feed: DataFrame, lateness_s: float = 3600.0) -> DataFrame:
     """Per sensor: rows, rows later than ``lateness_s`` seconds, their share, largest delay."""
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
@@ -182,3 +203,15 @@ SELECT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS date, count(*) AS values,
        100.0 * count(DISTINCT date_trunc('hour', timezone('UTC', ts))) / 24 AS coverage_pct
 FROM lv WHERE value <> -999 GROUP BY ALL
 """
+
+DAILY_MEAN_REVISIONS_SQL = f"""WITH {LATEST_VALUES_SQL_CTE},
+k AS (SELECT * FROM fm WHERE measure = 'pm25' AND timezone('UTC', received_at)
+             <= date_trunc('day', timezone('UTC', ts)) + INTERVAL 30 HOUR),
+e AS (SELECT sensor_id, ts, arg_max_null(location_id, (received_at, v IS NOT NULL, v, location_id)) AS location_id,
+             arg_max_null(v, (received_at, v IS NOT NULL, v, location_id)) AS value FROM k GROUP BY sensor_id, ts),
+b AS (SELECT location_id, ts, value AS early, NULL AS final FROM e
+      UNION ALL SELECT location_id, ts, NULL, value FROM lv WHERE measure = 'pm25')
+SELECT location_id, CAST(timezone('UTC', ts) AS DATE) AS date, count(early) AS early_n, count(final) AS final_n,
+       avg(early) AS early_mean, avg(final) AS final_mean, avg(final) - avg(early) AS change
+FROM b WHERE coalesce(early, final) <> -999 GROUP BY ALL
+"""

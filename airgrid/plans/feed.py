@@ -10,6 +10,7 @@ from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_table, table_path
 from airgrid.streaming import feed as feedstream
+from airgrid.streaming import silence
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +74,14 @@ def feed_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     archive = ingest.long_measurements(read_table(spark, root, "locations"),
                                        read_table(spark, root, "measurement_pages"))
     return reconciliation.feed_archive_reconciliation(feed.latest_values(_feed(spark, root)), archive)
+
+
+def daily_mean_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return feed.daily_mean_revisions(_feed(spark, root))
+
+
+def sensor_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of all sensors, from the stream over the feed files that have arrived."""
+    table = table_store(spark, root, "sensor_silence")
+    silence.run_silence_stream(spark, table_path(root, "sensor_feed"), table, f"{table}/_checkpoint").awaitTermination()
+    return silence.stored_silences(spark, table)

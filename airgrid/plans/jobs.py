@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.operators import (
     coverage,
+    daily_courses,
     density,
     distribution,
     filters,
     forecast,
     outliers,
     pca,
+    rollup,
     spectral,
     summary,
+    surface,
     temporal,
 )
 from airgrid.session import table_store
@@ -256,3 +259,29 @@ def pm25_day_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(path)
     write_table(forecast.forecast_errors(stored), f"{path}_errors")
     return stored
+
+
+def network_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.network_incidents(_readings(spark, root))
+
+
+def level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return daily_courses.level_shifts(_readings(spark, root))
+
+
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    return daily_courses.unusual_days(_readings(spark, root))
+
+
+def pm25_surface(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly map of PM2.5, stored as a table."""
+    path = table_store(spark, root, "pm25_surface")
+    write_table(surface.pm25_surface(_readings(spark, root), read_table(spark, root, "stations")), path)
+    return spark.read.parquet(path)
+
+
+def quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly percentiles per region, from the stored summaries of single days."""
+    path = table_store(spark, root, "daily_sketches")
+    write_table(rollup.daily_sketches(_readings(spark, root)), path)
+    return rollup.monthly_percentiles(spark.read.parquet(path))

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airgrid.functions.calendar import utc_date, utc_hour_start
 from airgrid.operators import feed as feedops
@@ -83,8 +84,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    """Id of the newest complete snapshot (one with a _SUCCESS marker), if any."""
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Id of the newest complete snapshot (one with a _SUCCESS marker), if any, from a batch ``before``."""
     p, fs = _fs(spark, f"{table}/snapshots")
     if not fs.exists(p):
         return None
@@ -93,14 +94,15 @@ def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
         name = status.getPath().getName()
         if name.isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
             ids.append(int(name))
-    return max(ids) if ids else None
+    return max((i for i in ids if before is None or i < before), default=None)
 
 
-def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str) -> DataFrame:
-    """The table as of its last batch: per key, the row of the highest batch."""
-    columns = [f.split()[0] for f in schema.split(",")]
+def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
+            before: int | None = None) -> DataFrame:
+    """The table as of its last batch, or the last one ``before`` a batch: per key, the newest row."""
+    columns = StructType.fromDDL(schema).names
     parts = []
-    snap = _latest_snapshot(spark, table)
+    snap = _latest_snapshot(spark, table, before)
     if snap is not None:
         parts.append(spark.read.parquet(f"{table}/snapshots/{snap}")
                      .withColumn(BATCH, F.lit(snap)))
@@ -108,6 +110,8 @@ def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str)
         deltas = spark.read.parquet(f"{table}/deltas")
         if snap is not None:
             deltas = deltas.filter(F.col(BATCH) > snap)
+        if before is not None:
+            deltas = deltas.filter(F.col(BATCH) < before)
         parts.append(deltas)
     if not parts:
         return spark.createDataFrame([], schema)
@@ -121,7 +125,9 @@ def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str)
 
 def snapshot(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
              batch_id: int) -> None:
-    """Write the current table as the snapshot of ``batch_id``."""
+    """Write the current table as the snapshot of ``batch_id``, unless a replayed batch has it already."""
+    if _latest_snapshot(spark, table) == batch_id:
+        return
     current(spark, table, key, schema).write.mode("overwrite").parquet(
         f"{table}/snapshots/{batch_id}")
 

@@ -15,11 +15,13 @@ from airgrid.operators import (
     reconciliation,
     spectral,
     summary,
+    surface,
     temporal,
 )
 from airgrid.operators.sql_common import READINGS_CTE
 from airgrid.plans import cleaning, ingest as ingest_jobs, jobs, reports
 from airgrid.plans import feed as feed_jobs
+from airgrid.streaming import silence
 from tests.support import assert_frames_match, duck_frame
 
 CASES = {
@@ -109,6 +111,10 @@ CASES = {
                                     reconciliation.FEED_ARCHIVE_RECONCILIATION_SQL),
     "station_anomalies": (jobs.station_anomalies, outliers.STATION_ANOMALIES_SQL),
     "zone_profile_audit": (jobs.zone_profile_audit, outliers.ZONE_PROFILE_AUDIT_SQL),
+    "network_incidents": (jobs.network_incidents, coverage.NETWORK_INCIDENTS_SQL),
+    "pm25_surface": (jobs.pm25_surface, surface.PM25_SURFACE_SQL),
+    "daily_mean_revisions": (feed_jobs.daily_mean_revisions, feed.DAILY_MEAN_REVISIONS_SQL),
+    "sensor_silence_alerts": (feed_jobs.sensor_silence_alerts, silence.SILENCES_SQL),
 }
 
 

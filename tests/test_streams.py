@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import feed as feedops
 from airgrid.sources.tables import read_readings, read_table
+from airgrid.streaming import silence
 from airgrid.streaming.feed import FeedTables, daily_view, hourly_view, latest_view, run_feed_stream
 from airgrid.streaming.incremental import incremental_readings
 from tests.support import assert_frames_match
@@ -80,3 +81,23 @@ def test_feed_stream_snapshots_keep_the_same_tables(spark, root, tmp_path, monke
     assert_frames_match(latest_view(spark, tables).toPandas(), latest.toPandas())
     assert_frames_match(hourly_view(spark, tables).toPandas(),
                         feedops.hourly_means(latest).toPandas())
+
+
+def test_silences_are_known_while_they_last_and_after_a_restart(spark, root, tmp_path):
+    feed = read_table(spark, root, "sensor_feed")
+    parts = _split(feed, str(tmp_path / "src"), 4, ["received_at"])
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+
+    def run():
+        silence.run_silence_stream(spark, landing, table, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+        return {(r["sensor_id"], r["last_received"]): r["resumed_at"]
+                for r in silence.stored_silences(spark, table).collect()}
+
+    _landing(landing, parts[::-1], 1)  # the newest rows come first
+    run()
+    _landing(landing, parts[::-1], 4)
+    late = run()
+    whole = silence.silences(silence.merged(silence.alive_stretches(feed))).collect()
+    assert late == {(r["sensor_id"], r["last_received"]): r["resumed_at"] for r in whole}
+    assert any(resumed is None for resumed in late.values())
+    assert run() == late
