@@ -3,6 +3,10 @@
 The classifier is a logistic regression on hashed character n-grams of host and
 path.  It is fitted on a small table of labelled addresses; everything else is
 column expressions, so any number of pages is judged in one pass.
+
+The table holds invented names of the kind that spam sites use, and names of ordinary
+sites.  Each comes with several endings and paths that both kinds share, so that the
+classifier learns from the names.  Other labelled addresses can be passed instead.
 """
 
 from __future__ import annotations
@@ -25,7 +29,28 @@ RULES = (
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NGRAM_SIZES = (3, 4)
 BUCKETS = 1 << 12
-MOST_LABELLED = 4000
+
+#: Names as spam sites have them: medicine, betting, loans, copied goods, adult content, easy money.
+SPAM_NAMES = """
+cheap-meds cheappills24 buy-pills-online online-pharmacy pharmacy-discount viagra-deals generic-meds diet-pills
+weight-loss-pills no-prescription-drugs casino-bonus free-casino best-online-casino slots-jackpot win-jackpot
+lucky-slots poker-bonus free-spins sports-bets bet-now betting-tips free-bet-offers payday-loans fast-cash-loan
+easy-loans instant-credit bad-credit-loans replica-watches cheap-handbags fake-rolex discount-luxury-bags
+hot-singles adult-dating xxx-videos free-porn live-sex-cams sexy-chat nude-pics make-money-fast earn-cash-online
+get-rich-quick free-iphone-winner claim-your-prize free-gift-cards crypto-doubler double-your-bitcoin miracle-cure
+hair-loss-cure seo-backlinks buy-followers cheap-essays free-cracks-keygen warez-downloads
+""".split()
+ORDINARY_NAMES = """
+library museum university cityhall weather-service gardening recipes history-club openmaps railways physics-today
+chess-news birdwatch encyclopedia dictionary language-school village-school mountain-hikes riverside-hotel bookshop
+bakery cycling local-news science-journal astronomy photo-diary music-archive theatre orchestra film-review
+software-docs python-tips kernel-notes data-tables statistics-office parliament court-records health-ministry hospital
+dentist-smith vet-clinic farmers-market fishing football-league running-group travel-diary translation letters poetry
+stories northern-lights harbour architecture design-studio furniture carpenter plumbing energy-saving solar-roofs
+recycling wildlife forest-trust ocean-research teaching-notes maths-puzzles woodwork knitting pottery painting
+thornton andersen hendrix theresa shannon renton thandie orion
+""".split()
+ADDRESSES = ("http://www.{}.com/en/12.html", "https://{}.example.net/de/7", "https://blog.{}.org/", "http://m.{}.example.com/es/403")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -60,6 +85,13 @@ def _features(parts: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=BUCKETS, inputCol="grams", outputCol="features").transform(grams)
 
 
+def labelled_addresses(spark: SparkSession) -> DataFrame:
+    """The table that the classifier learns from: ``url`` and ``verdict``."""
+    return spark.createDataFrame(
+        [(address.format(name), verdict) for names, verdict in ((SPAM_NAMES, "block"), (ORDINARY_NAMES, "allow"))
+         for name in names for address in ADDRESSES], "url string, verdict string")
+
+
 def judge_urls(pages: DataFrame, labelled: DataFrame,
                rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages``.
@@ -89,14 +121,6 @@ def judge_urls(pages: DataFrame, labelled: DataFrame,
                           F.coalesce("found.verdict", "learned").alias("verdict"))
 
 
-def labelled_by_rules(pages: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
-    """At most ``most`` addresses, random by hash, labelled by the rule that fits each."""
-    found = longest_rule(*host_and_path(F.col("url")))
-    ruled = pages.select("url", found["verdict"].alias("verdict")).where("verdict is not null")
-    return ruled.distinct().orderBy(F.xxhash64("url"), "url").limit(most)
-
-
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every stored page."""
-    pages = read_table(spark, root, "pages")
-    return judge_urls(pages, labelled_by_rules(pages))
+    return judge_urls(read_table(spark, root, "pages"), labelled_addresses(spark))
