@@ -87,9 +87,11 @@ def _features(parts: DataFrame) -> DataFrame:
 
 def labelled_addresses(spark: SparkSession) -> DataFrame:
     """The table that the classifier learns from: ``url`` and ``verdict``."""
-    return spark.createDataFrame(
-        [(address.format(name), verdict) for names, verdict in ((SPAM_NAMES, "block"), (ORDINARY_NAMES, "allow"))
-         for name in names for address in ADDRESSES], "url string, verdict string")
+    kinds = F.array(F.struct(F.lit(SPAM_NAMES).alias("names"), F.lit("block").alias("verdict")),
+                    F.struct(F.lit(ORDINARY_NAMES).alias("names"), F.lit("allow").alias("verdict")))
+    named = spark.range(1).select(F.inline(kinds)).select(F.explode("names").alias("name"), "verdict")
+    return named.withColumn("address", F.explode(F.lit(list(ADDRESSES)))).select(
+        F.replace("address", F.lit("{}"), "name").alias("url"), "verdict")
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame,
