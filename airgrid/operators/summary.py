@@ -8,7 +8,7 @@ range, not by the row count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.config import ERROR_CODE, HAZARD_THRESHOLD, HEALTH_THRESHOLD, INDUSTRIAL, MEASURES
@@ -115,16 +115,17 @@ def describe_measures(readings: DataFrame, measures=MEASURES) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each measure.
 
     Equal values are counted first; values have two decimals, so the summaries
-    are made from few counts and not from all rows.
+    are made from few counts and not from all rows.  Deviations are taken from the mean before
+    they are squared, so that equal values have none.
     """
     named = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in measures])
     counts = readings.select(F.inline(named)).filter(F.col("v").isNotNull()).groupBy("measure", "v").agg(
         F.count(F.lit(1)).alias("c"))
-    v, c = F.col("v"), F.col("c")
-    n, mean = F.sum("c"), F.sum(v * c) / F.sum("c")
-    found = counts.groupBy("measure").agg(
-        n.alias("count"), mean.alias("mean"),
-        F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), F.sum(v * v * c) - n * mean * mean) / (n - 1))).alias("std"),
+    v, c, n = F.col("v"), F.col("c"), F.sum("c")
+    of_measure = Window.partitionBy("measure")
+    centred = counts.withColumn("mean", F.sum(v * c).over(of_measure) / F.sum(c).over(of_measure))
+    found = centred.groupBy("measure", "mean").agg(
+        n.alias("count"), F.when(n > 1, F.sqrt(F.sum((v - F.col("mean")) ** 2 * c) / (n - 1))).alias("std"),
         F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75], c).alias("q"), F.max("v").alias("max"))
     every = readings.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     return every.join(found, "measure", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
-from airgrid.operators import clean, density, distribution, ingest, pca, spectral, temporal
+from airgrid.operators import clean, density, distribution, ingest, pca, spectral, summary, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
 from tests.builders import T0, readings, series
 
@@ -226,3 +226,9 @@ def test_calendar_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (r.hour, r.month, r.day_of_week, r.month_abbr, r.is_month_start) == (23, 3, 5, "Mar", True)
+
+
+def test_equal_values_have_no_deviation(spark):
+    found = summary.describe_measures(series(spark, [35.7] * 1000)).where("measure = 'pm25'").first()
+    assert found["count"] == 1000 and found["mean"] == pytest.approx(35.7)
+    assert found["std"] == pytest.approx(0, abs=1e-9)
