@@ -1,14 +1,17 @@
 """Exact top-k search by inner product with two cover trees.
 
-Vectors are dealt into blocks, and each task holds one block of queries and meets
-the blocks of candidates one after the other.  Both blocks are indexed: a node of
-a cover tree has a centre and a radius that covers its vectors, and its children
-cover them with half the radius.  Two nodes bound every product between their
-vectors.  A pair of nodes whose bound is below the worst k-th score found so far in
-the query node is skipped; the others are split, and leaves are multiplied.
-
-A node stays a leaf where half the radius would need very many children, as in
-data without clusters.
+The top level of both trees is shared by all tasks.  Every vector belongs to the
+nearest of a bounded number of centres, and a cell has a radius that covers its
+vectors.  Queries of one cell form groups.  A group first meets some vectors of its
+own cell; this gives a k-th score that the final one cannot fall below.  Only
+cells whose bound reaches the worst such score of the group are sent to it, the most
+promising first.
+
+Within a task both sides are indexed further: a node has a centre and a radius that
+covers its vectors, and its children are spread as far apart as possible.  Two nodes
+bound every product between their vectors.  A pair of nodes whose bound is below the
+worst k-th score found so far in the query node is skipped; the others are split, and
+leaves are multiplied.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ SCALE = 64
 QUERIES_PER_BLOCK = 512
 ROWS_PER_BLOCK = 8192
 LEAF = 256
-MOST_CHILDREN = 24
+CHILDREN = 8
+#: Centres are sent to every task, so there are never more of them, however large the table.
+MOST_CELLS = 1024
 
 
 @dataclass
@@ -41,23 +46,45 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """The tree over ``vectors``; ``rows`` are the numbers of those below this node."""
-    rows = np.arange(len(vectors)) if rows is None else rows
+def _node(vectors: np.ndarray, rows: np.ndarray) -> Node:
     centre = vectors[rows].mean(axis=0)
     far = np.sqrt(((vectors[rows] - centre) ** 2).sum(axis=1))
-    node = Node(rows, centre, float(far.max()), float(np.sqrt((centre**2).sum())))
-    if len(rows) <= LEAF or not node.radius:
-        return node
-    left, parts = rows, []
-    while len(left):
-        if len(parts) == MOST_CHILDREN:
-            return node
-        near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
-        parts.append(left[near])
-        left = left[~near]
-    node.children = [cover_tree(vectors, part) for part in parts] if len(parts) > 1 else []
-    return node
+    return Node(rows, centre, float(far.max()), float(np.sqrt((centre**2).sum())))
+
+
+def _spread(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, the nearest of a few that are chosen one by one, each the farthest from those before."""
+    nearest = np.zeros(len(vectors), np.int64)
+    far = ((vectors - vectors[0]) ** 2).sum(axis=1)
+    for child in range(1, CHILDREN):
+        distance = ((vectors - vectors[far.argmax()]) ** 2).sum(axis=1)
+        nearest[distance < far] = child
+        far = np.minimum(far, distance)
+    return nearest
+
+
+def cover_tree(vectors: np.ndarray) -> Node:
+    """The tree over ``vectors``; only equal vectors make a leaf of more than ``LEAF`` rows."""
+    root = _node(vectors, np.arange(len(vectors)))
+    open_ = [root]
+    while open_:
+        node = open_.pop()
+        if len(node.rows) > LEAF and node.radius:
+            nearest = _spread(vectors[node.rows])
+            parts = [node.rows[nearest == child] for child in np.unique(nearest)]
+            if len(parts) > 1:
+                node.children = [_node(vectors, part) for part in parts]
+                open_ += node.children
+    return root
+
+
+def bound(mine: Node, theirs: Node) -> float:
+    """No product between vectors of the two nodes is higher.
+
+    Scores are whole numbers, so the half keeps a rounding error from skipping one.
+    """
+    return float(mine.centre @ theirs.centre) + mine.radius * theirs.norm + (
+        mine.norm + mine.radius) * theirs.radius + 0.5
 
 
 class Search:
@@ -74,18 +101,14 @@ class Search:
         ids, vectors = ids[order], vectors[order]
         open_ = [(np.inf, self.tree, cover_tree(vectors))]
         while open_:
-            bound, mine, theirs = open_.pop()
-            if bound < self.scores[mine.rows, -1].min():
+            most, mine, theirs = open_.pop()
+            if most < self.scores[mine.rows, -1].min():
                 continue
             if not mine.children and not theirs.children:
                 self._multiply(mine.rows, np.sort(theirs.rows), ids, vectors)
                 continue
             pairs = [(q, c) for q in mine.children or [mine] for c in theirs.children or [theirs]]
-            # A rounding error must not skip a candidate; scores are whole numbers.
-            bounds = [float(q.centre @ c.centre) + q.radius * c.norm + q.norm * c.radius
-                      + q.radius * c.radius + 0.5 for q, c in pairs]
-            open_ += sorted(((b, q, c) for b, (q, c) in zip(bounds, pairs, strict=True)),
-                            key=lambda x: x[0])
+            open_ += sorted(((bound(q, c), q, c) for q, c in pairs), key=lambda x: x[0])
 
     def _multiply(self, mine: np.ndarray, theirs: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         scores = self.vectors[mine] @ vectors[theirs].T
@@ -110,13 +133,58 @@ class Search:
              pa.array(self.scores[at, place].astype(np.int64))], ["query_id", "rank", "vec_id", "score"])
 
 
-def _blocks(vectors: DataFrame, per_block: int, count: int) -> DataFrame:
-    """``block``, ``ids`` and ``packed`` (components as whole numbers) for blocks of random rows."""
-    blocks = count // per_block + 1
-    return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block").agg(
+def _matrix(rows: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, and vectors padded to ``width``."""
+    ids, lists = rows.field("vec_id").to_numpy(), rows.field("v")
+    sizes = np.diff(lists.offsets.to_numpy())
+    out = np.zeros((len(ids), width))
+    out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
+    return ids, out
+
+
+def _with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``vectors`` with the number of the nearest centre (``cell``) and the distance to it (``far``)."""
+    half = (centres**2).sum(axis=1) / 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, rows = _matrix(batch.to_struct_array(), centres.shape[1])
+            cell = (half - rows @ centres.T).argmin(axis=1)
+            far = np.sqrt(((rows - centres[cell]) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(far)], ["vec_id", "v", "cell", "far"])
+
+    return vectors.mapInArrow(run, "vec_id long, v array<long>, cell int, far double")
+
+
+def _blocks(vectors: DataFrame, per_block: int) -> DataFrame:
+    """``cell``, ``block`` and ``rows``: random parts of each cell of about ``per_block`` rows."""
+    sizes = vectors.groupBy("cell").agg(F.count("*").alias("n"))
+    block = F.pmod(F.xxhash64("vec_id"), F.floor(F.col("n") / per_block) + 1)
+    return vectors.join(F.broadcast(sizes), "cell").groupBy("cell", block.alias("block")).agg(
         F.collect_list(F.struct("vec_id", "v")).alias("rows"))
 
 
+def cells_to_search(groups: DataFrame, blocks: DataFrame, cells: list[Node], width: int, k: int) -> DataFrame:
+    """``cell, block, other, bound``: the cells that can hold a best match of a query in each group."""
+    first = blocks.where("block = 0").select("cell", F.col("rows").alias("near"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                search = Search(*_matrix(batch.column("rows")[at].values, width), k)
+                if batch.column("near")[at].is_valid:
+                    search.meet(*_matrix(batch.column("near")[at].values, width))
+                bounds = np.array([bound(search.tree, cell) if cell.rows.size else -np.inf for cell in cells])
+                reached = np.flatnonzero((bounds >= search.scores[:, -1].min()) & (bounds > -np.inf))
+                own = [pa.repeat(batch.column(c)[at], len(reached)) for c in ("cell", "block")]
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array(reached.astype(np.int32)), pa.array(bounds[reached])],
+                    ["cell", "block", "other", "bound"])
+
+    return groups.join(first, "cell", "left").mapInArrow(run, "cell int, block long, other int, bound double")
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """The ``k`` highest inner products of each query with ``vectors``, ties to smaller ids.
 
@@ -130,36 +198,36 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")))
     usable = lambda df: df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
         "vec_id", whole.alias("v"))
-    data, asked = cut_lineage(usable(vectors)), cut_lineage(usable(queries))
+    data, asked = usable(vectors), usable(queries)
     (n, longest), (n_asked, longest_asked) = [
         df.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first() for df in (data, asked)]
     width = max(longest, longest_asked)
-    groups = _blocks(asked, QUERIES_PER_BLOCK, n_asked).select(F.col("block").alias("group"), F.col("rows").alias("asked"))
-    blocks = _blocks(data, ROWS_PER_BLOCK, n)
-    last = n // ROWS_PER_BLOCK
-    met = groups.select("group", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block")).join(
-        blocks, "block").select("group", "block", "rows")
-    own = groups.select("group", F.lit(-1).cast("long").alias("block"), F.col("asked").alias("rows"))
-    tasks = n_asked // QUERIES_PER_BLOCK + 1
-    dealt = own.union(met).repartition(tasks, "group").sortWithinPartitions("group", "block")
-
-    def matrix(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-        ids, lists = rows.values.field("vec_id").to_numpy(), rows.values.field("v")
-        sizes = np.diff(lists.offsets.to_numpy())
-        out = np.zeros((len(ids), width))
-        out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
-        return ids, out
+    sample = data.orderBy(F.xxhash64("vec_id"), "vec_id", "v").limit(min(MOST_CELLS, n // ROWS_PER_BLOCK + 1)).collect()
+    centres = np.array([r["v"] + [0] * (width - len(r["v"])) for r in sample] or [[0] * width], float)
+    data, asked = cut_lineage(_with_cells(data, centres)), cut_lineage(_with_cells(asked, centres))
+    cells = [Node(np.empty(0), c, 0.0, float(np.sqrt((c**2).sum()))) for c in centres]
+    for r in data.groupBy("cell").agg(F.max("far").alias("far")).collect():  # at most MOST_CELLS rows
+        cells[r["cell"]].rows, cells[r["cell"]].radius = np.zeros(1), r["far"]
+
+    groups, blocks = _blocks(asked, QUERIES_PER_BLOCK), cut_lineage(_blocks(data, ROWS_PER_BLOCK))
+    groups = cut_lineage(groups)
+    reached = cells_to_search(groups, blocks, cells, width, k)
+    met = reached.join(blocks.select(F.col("cell").alias("other"), "rows"), "other").select(
+        "cell", "block", "bound", "rows")
+    own = groups.select("cell", "block", F.lit(float("inf")).alias("bound"), "rows")
+    dealt = own.union(met).repartition(n_asked // QUERIES_PER_BLOCK + 1, "cell", "block").sortWithinPartitions(
+        "cell", "block", F.desc("bound"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = None
         for batch in batches:
-            for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
-                if block < 0:
+            for most, rows in zip(batch.column("bound").to_pylist(), batch.column("rows"), strict=True):
+                if most == np.inf:
                     if search:
                         yield search.rows()
-                    search = Search(*matrix(rows), k)
+                    search = Search(*_matrix(rows.values, width), k)
                 else:
-                    search.meet(*matrix(rows))
+                    search.meet(*_matrix(rows.values, width))
         if search:
             yield search.rows()
 
