@@ -21,7 +21,7 @@ import codecs
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -281,6 +281,12 @@ def _shared(spark: SparkSession, folder: str | None) -> object:
         return spark.sparkContext.broadcast(tuple(file.read().splitlines()))
 
 
+def tokenizer_for(spark: SparkSession, folder: str | None = None) -> Callable[[], Tokenizer]:
+    """A function that gives each executor process its tokenizer, for use inside tasks."""
+    lines = _shared(spark, folder)
+    return lambda: _tokenizer(lines.value)
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``docs`` with ``ids``, the tokens of each whole text, in place of ``text``.
 

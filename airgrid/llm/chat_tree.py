@@ -2,13 +2,16 @@
 
 Conversations that begin with the same turns form a tree.  Sorted by their
 turns, they come in depth-first order, so each needs only the turns that the one
-before does not have.  A pack is a piece of that order: a text, its segments
+before does not have.  A pack is a piece of that order: its tokens, its segments
 (one turn each), and the conversations that end at each segment.  A segment has
-its position in every conversation through it (positions count from the root)
-and the intervals of the pack's text that it may attend to, its ancestors.
-Ancestors that follow each other in the text share an interval, so a long
+its position in every conversation through it (positions count tokens from the
+root) and the intervals of the pack's tokens that it may attend to, its ancestors.
+Ancestors that follow each other in the pack share an interval, so a long
 conversation needs no more of them than a short one.
 
+What stands before, in and after the text to learn from is encoded by itself, so a
+token is either learned or not.
+
 A pack is bounded, so that it fits a training sequence; the first conversation of
 a pack brings all its turns.  Shared turns are written once in each pack.
 
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,11 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airgrid.llm.byte_bpe import decode, tokenizer_for
+
 START, END = "<|im_start|>", "<|im_end|>"
-PACK_CHARS = 1 << 17
+PACK_TOKENS = 1 << 15
 LEARNED_ROLE = "assistant"
 
-PACKS = """pack string, text string,
+PACKS = """pack string, ids array<int>,
     segments array<struct<start: int, end: int, position: int, learn_start: int, learn_end: int, parent: int,
                           ancestors: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: long, segment: int>>"""
@@ -76,7 +81,7 @@ def _open_to_next(segment: dict) -> list[dict]:
     return [*before, last]
 
 
-def _packs(rows: Iterator[tuple[int, list[dict]]], most: int) -> Iterator[dict]:
+def _packs(rows: Iterator[tuple[int, list[dict]]], most: int, encode: Callable[[str], list[int]]) -> Iterator[dict]:
     """Packs of conversations that come in the order of their turns."""
     pack, size, path = None, 0, []  # path: turn and segment number, from the root
     for conv_id, turns in rows:
@@ -84,8 +89,7 @@ def _packs(rows: Iterator[tuple[int, list[dict]]], most: int) -> Iterator[dict]:
         if pack is None or size > most:
             if pack:
                 yield pack
-            pack, size, path = {"text": [], "segments": [], "conversations": []}, 0, []
-            length = 0
+            pack, size, path = {"ids": [], "segments": [], "conversations": []}, 0, []
         shared = 0
         while shared < min(len(path), len(turns)) and path[shared][0] == turns[shared]:
             shared += 1
@@ -94,29 +98,32 @@ def _packs(rows: Iterator[tuple[int, list[dict]]], most: int) -> Iterator[dict]:
             text, learn_start, learn_end = format_turn(*turn)
             above = pack["segments"][path[-1][1]] if path else None
             ancestors = _open_to_next(above) if above else []
-            pack["text"].append(text)
             parent = path[-1][1] if path else -1
             path.append((turn, len(pack["segments"])))
+            ends = [len(pack["ids"])]
+            for part in (text[:learn_start], text[learn_start:learn_end], text[learn_end:]):
+                pack["ids"] += encode(part)
+                ends.append(len(pack["ids"]))
             pack["segments"].append({
-                "start": length, "end": length + len(text),
+                "start": ends[0], "end": ends[3],
                 "position": above["position"] + above["end"] - above["start"] if above else 0,
-                "learn_start": length + learn_start, "learn_end": length + learn_end,
-                "parent": parent, "ancestors": ancestors})
-            length += len(text)
-            size += len(text) + 16 * len(ancestors)
+                "learn_start": ends[1], "learn_end": ends[2], "parent": parent, "ancestors": ancestors})
+            size += ends[3] - ends[0] + 4 * len(ancestors)
         pack["conversations"].append({"conv_id": conv_id, "segment": path[-1][1]})
-        size += 16
+        size += 4
     if pack:
         yield pack
 
 
-def pack_conversations(conversations: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
-    """Packs of all conversations: text, segments and the segment at which each one ends.
+def pack_conversations(conversations: DataFrame, pack_tokens: int = PACK_TOKENS,
+                       folder: str | None = None) -> DataFrame:
+    """Packs of all conversations: tokens, segments and the segment at which each one ends.
 
     ``conversations`` has a row per turn.  Turns are ordered by ``turn``, null first, and equal
     ones by role and text; repeated rows are turns of their own.  Null roles and texts are
     empty.  Rows without ``conv_id`` form one conversation.  A conversation longer than
-    ``pack_chars`` is not cut.  An empty table gives no packs; other columns are ignored.
+    ``pack_tokens`` is not cut.  An empty table gives no packs; other columns are ignored.
+    ``folder`` holds the tokenizer's rank file; by default the environment names it.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
@@ -126,31 +133,33 @@ def pack_conversations(conversations: DataFrame, pack_chars: int = PACK_CHARS) -
     ordered = whole.withColumn("path", keys).repartitionByRange(n, "path", "conv_id").sortWithinPartitions(
         "path", "conv_id").select("conv_id", "turns")
 
+    tokenizer = tokenizer_for(conversations.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((r["conv_id"], r["turns"]) for b in batches for r in b.to_pylist())
-        for pack in _packs(rows, pack_chars):
-            text = "".join(pack["text"])
-            name = hashlib.sha256(f"{pack['conversations'][0]['conv_id']}\n{text}".encode()).hexdigest()
-            yield pa.RecordBatch.from_pylist([pack | {"text": text, "pack": name[:16]}], schema=schema)
+        for pack in _packs(rows, pack_tokens, tokenizer().encode):
+            name = hashlib.sha256(f"{pack['conversations'][0]['conv_id']}\n{pack['ids']}".encode()).hexdigest()
+            yield pa.RecordBatch.from_pylist([pack | {"pack": name[:16]}], schema=schema)
 
     schema = to_arrow_schema(StructType.fromDDL(PACKS))
     return ordered.mapInArrow(run, PACKS)
 
 
-def _walk(pack: dict) -> Iterator[tuple[int, str, str]]:
+def _walk(pack: dict, tokens: dict[int, bytes]) -> Iterator[tuple[int, str, str]]:
     """(conv_id, formatted text, text to learn from without escapes) of each conversation."""
-    text, segments = pack["text"], pack["segments"]
+    text = lambda start, end: "".join(decode(tokens, pack["ids"][start:end]))
+    segments = pack["segments"]
+    texts = [(text(s["start"], s["end"]), unescape(text(s["learn_start"], s["learn_end"]))) for s in segments]
     for ends in pack["conversations"]:
         path, at = [], ends["segment"]
         while at >= 0:
-            path.append(segments[at])
+            path.append(texts[at])
             at = segments[at]["parent"]
-        path.reverse()
-        yield (ends["conv_id"], "".join(text[s["start"]:s["end"]] for s in path),
-               "".join(unescape(text[s["learn_start"]:s["learn_end"]]) for s in path))
+        formatted, learned = zip(*reversed(path), strict=True)
+        yield ends["conv_id"], "".join(formatted), "".join(learned)
 
 
-def digest_packs(packs: DataFrame) -> DataFrame:
+def digest_packs(packs: DataFrame, folder: str | None = None) -> DataFrame:
     """What the packs say of each conversation, read back from them.
 
     ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line feed, text, line feed of each turn),
@@ -159,12 +168,14 @@ def digest_packs(packs: DataFrame) -> DataFrame:
     types = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(),
              "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    tokenizer = tokenizer_for(packs.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tokenizer().transducer.tokens
         for batch in batches:
             for k in range(batch.num_rows):
                 rows = []
-                for conv_id, text, learned in _walk(batch.slice(k, 1).to_pylist()[0]):
+                for conv_id, text, learned in _walk(batch.slice(k, 1).to_pylist()[0], tokens):
                     turns = read_turns(text)
                     rows.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)),
                                  len(learned), digest(learned), len(text)))
