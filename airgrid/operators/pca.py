@@ -13,11 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrid.config import MEASURES
 from airgrid.operators.sql_common import READINGS_CTE
+from airgrid.session import cut_lineage
 
 KEYS = ("station_id", "zone", "region")
 
@@ -37,12 +38,15 @@ GROUP BY station_id, zone, region
 """
 
 
+def _with_column_statistics(means: DataFrame, *statistics: Column) -> DataFrame:
+    """``means`` with a column ``_s`` that holds ``statistics`` of all its rows (one row, so a cheap join)."""
+    return means.crossJoin(F.broadcast(means.agg(F.struct(*statistics).alias("_s"))))
+
+
 def impute_means(means: DataFrame) -> DataFrame:
     """A missing station mean becomes that measure's mean over stations."""
-    # One scalar subquery holding all column means (a single aggregate over the stations).
-    col_means = means.select(F.struct(*[F.avg(m).alias(m) for m in MEASURES])).scalar()
-    fills = {m: F.coalesce(F.col(m), col_means[m]) for m in MEASURES}
-    return means.withColumns(fills)
+    rows = _with_column_statistics(means, *[F.avg(m).alias(m) for m in MEASURES])
+    return rows.withColumns({m: F.coalesce(m, f"_s.{m}") for m in MEASURES}).drop("_s")
 
 
 IMPUTE_MEANS_SQL = f"""
@@ -53,19 +57,18 @@ FROM s
 """
 
 
-def standardize(imputed: DataFrame) -> DataFrame:
-    """Z-scores with the population deviation over stations; 0 for a constant column."""
-    # One scalar subquery holding every column's mean and deviation.
-    stats = imputed.select(F.struct(*[F.avg(m).alias(f"{m}_mu") for m in MEASURES],
-                                    *[F.stddev_pop(m).alias(f"{m}_sd") for m in MEASURES])
-                           ).scalar()
-    cols = {}
-    for m in MEASURES:
-        mu = stats[f"{m}_mu"]
-        sd = stats[f"{m}_sd"]
-        cols[m] = F.when(F.col(m).isNull(), F.lit(None).cast("double")).when(
-            sd == 0, F.lit(0.0)).otherwise((F.col(m) - mu) / sd)
-    return imputed.withColumns(cols)
+def standardize(means: DataFrame) -> DataFrame:
+    """Z-scores of the imputed means with the population deviation over stations.
+
+    Imputing does not move a measure's mean, so a missing value scores 0 and only makes the
+    deviation smaller.  A constant measure scores 0, one that no station has stays NULL.
+    """
+    deviation = lambda m: F.stddev_pop(m) * F.sqrt(F.count(m) / F.count("*"))
+    rows = _with_column_statistics(means, *[F.struct(F.avg(m).alias("mean"), deviation(m).alias("deviation")).alias(m)
+                                            for m in MEASURES])
+    score = lambda m: F.when(F.col(f"_s.{m}.deviation") == 0, 0.0).otherwise(
+        F.coalesce((F.col(m) - F.col(f"_s.{m}.mean")) / F.col(f"_s.{m}.deviation"), F.lit(0.0)))
+    return rows.withColumns({m: F.when(F.col(f"_s.{m}.mean").isNotNull(), score(m)) for m in MEASURES}).drop("_s")
 
 
 STANDARDIZE_SQL = f"""
@@ -181,15 +184,14 @@ class PcaResult:
 
 
 def pca_analysis(readings: DataFrame) -> PcaResult:
-    """Station means -> impute -> standardise -> two components, with all result tables."""
-    return pca_analysis_from_means(station_means(readings))
+    """Station means -> standardise -> two components, with all result tables."""
+    return pca_analysis_from_means(cut_lineage(station_means(readings)))
 
 
 def pca_analysis_from_means(means: DataFrame) -> PcaResult:
-    """Components of given station means (one row per station)."""
+    """Components of given station means (one row per station), which are read several times."""
     spark = means.sparkSession
-    means = means.persist()
-    z = standardize(impute_means(means)).persist()
+    z = standardize(means)
     fit = fit_pca(z)
     scores = pca_scores(z, fit)
     loadings = pca_loadings(spark, fit)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import feed, ingest, reconciliation
+from airgrid.operators import calibration, feed, ingest, reconciliation
 from airgrid.session import table_store
 from airgrid.sources import storage
 from airgrid.sources.tables import read_table, table_path
 from airgrid.streaming import feed as feedstream
-from airgrid.streaming import silence
+from airgrid.streaming import episodes, silence
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +85,16 @@ def sensor_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
     table = table_store(spark, root, "sensor_silence")
     silence.run_silence_stream(spark, table_path(root, "sensor_feed"), table, f"{table}/_checkpoint").awaitTermination()
     return silence.stored_silences(spark, table)
+
+
+def sensor_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.sensor_calibration(ingest.long_measurements(
+        read_table(spark, root, "locations"), read_table(spark, root, "measurement_pages")))
+
+
+def episode_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """All episodes of the feed as far as it has been processed, those still open included."""
+    tables = episodes.EpisodeTables(table_store(spark, root, "episodes"))
+    for query in episodes.run_episode_stream(spark, table_path(root, "sensor_feed"), tables):
+        query.awaitTermination()
+    return episodes.reported_episodes(spark, tables).union(episodes.open_episodes(spark, tables))

@@ -19,7 +19,7 @@ from airgrid.operators import (
     surface,
     temporal,
 )
-from airgrid.session import table_store
+from airgrid.session import cut_lineage, table_store
 from airgrid.sources.storage import write_table
 from airgrid.sources.tables import read_readings, read_table
 
@@ -209,7 +209,7 @@ def impute_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    return pca.standardize(pca.impute_means(pca.station_means(_readings(spark, root))))
+    return pca.standardize(pca.station_means(_readings(spark, root)))
 
 
 def pca_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +249,8 @@ def station_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_profile_audit(spark: SparkSession, root: str) -> DataFrame:
-    return outliers.zone_profile_audit(standardize(spark, root))
+    means = cut_lineage(pca.station_means(_readings(spark, root)))  # one row per station, read four times
+    return outliers.zone_profile_audit(pca.standardize(means))
 
 
 def pm25_day_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -98,7 +98,7 @@ def add_pca(report: Report, readings: DataFrame, min_stations: int = 1) -> None:
     present = F.lit(False)
     for m in MEASURES:
         present = present | F.col(m).isNotNull()
-    means = means.filter(present)
+    means = report.keep(means.filter(present))
     if means.count() < min_stations:
         log.info("too few stations for components (%s required)", min_stations)
         return

@@ -3,6 +3,7 @@
 import pytest
 
 from airgrid.operators import (
+    calibration,
     clean,
     coverage,
     density,
@@ -21,7 +22,7 @@ from airgrid.operators import (
 from airgrid.operators.sql_common import READINGS_CTE
 from airgrid.plans import cleaning, ingest as ingest_jobs, jobs, reports
 from airgrid.plans import feed as feed_jobs
-from airgrid.streaming import silence
+from airgrid.streaming import episodes, silence
 from tests.support import assert_frames_match, duck_frame
 
 CASES = {
@@ -114,6 +115,8 @@ CASES = {
     "network_incidents": (jobs.network_incidents, coverage.NETWORK_INCIDENTS_SQL),
     "pm25_surface": (jobs.pm25_surface, surface.PM25_SURFACE_SQL),
     "daily_mean_revisions": (feed_jobs.daily_mean_revisions, feed.DAILY_MEAN_REVISIONS_SQL),
+    "sensor_calibration": (feed_jobs.sensor_calibration, calibration.SENSOR_CALIBRATION_SQL),
+    "episode_sessions_stream": (feed_jobs.episode_sessions_stream, episodes.EPISODES_SQL),
     "sensor_silence_alerts": (feed_jobs.sensor_silence_alerts, silence.SILENCES_SQL),
 }
 
