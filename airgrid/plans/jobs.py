@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.operators import (
     coverage,
     daily_courses,
+    decomposition,
     density,
     distribution,
     filters,
@@ -18,6 +19,7 @@ from airgrid.operators import (
     summary,
     surface,
     temporal,
+    transport,
 )
 from airgrid.session import cut_lineage, table_store
 from airgrid.sources.storage import write_table
@@ -286,3 +288,11 @@ def quantile_rollup(spark: SparkSession, root: str) -> DataFrame:
     path = table_store(spark, root, "daily_sketches")
     write_table(rollup.daily_sketches(_readings(spark, root)), path)
     return rollup.monthly_percentiles(spark.read.parquet(path))
+
+
+def pollution_transport(spark: SparkSession, root: str) -> DataFrame:
+    return transport.pollution_transport(_readings(spark, root), read_table(spark, root, "stations"))
+
+
+def seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return decomposition.seasonal_decomposition(_readings(spark, root))

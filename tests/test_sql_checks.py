@@ -18,6 +18,7 @@ from airgrid.operators import (
     summary,
     surface,
     temporal,
+    transport,
 )
 from airgrid.operators.sql_common import READINGS_CTE
 from airgrid.plans import cleaning, ingest as ingest_jobs, jobs, reports
@@ -115,6 +116,7 @@ CASES = {
     "network_incidents": (jobs.network_incidents, coverage.NETWORK_INCIDENTS_SQL),
     "pm25_surface": (jobs.pm25_surface, surface.PM25_SURFACE_SQL),
     "daily_mean_revisions": (feed_jobs.daily_mean_revisions, feed.DAILY_MEAN_REVISIONS_SQL),
+    "pollution_transport": (jobs.pollution_transport, transport.POLLUTION_TRANSPORT_SQL),
     "sensor_calibration": (feed_jobs.sensor_calibration, calibration.SENSOR_CALIBRATION_SQL),
     "episode_sessions_stream": (feed_jobs.episode_sessions_stream, episodes.EPISODES_SQL),
     "sensor_silence_alerts": (feed_jobs.sensor_silence_alerts, silence.SILENCES_SQL),
