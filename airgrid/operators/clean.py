@@ -2,7 +2,8 @@
 
 Gap filling looks along one station's rows.  The table is hourly, about 8,760 rows
 a year, so a station stays small however many stations there are, and one window
-per station needs one shuffle.
+per station needs one shuffle.  The number of tasks follows the number of rows, so
+that what a task sorts stays small too.
 
 Rows with equal station and ts are ordered by their measure values (NULLs
 first) so that the result does not depend on the input order.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from airgrid.config import INTERPOLATION_LIMIT, MEASURES, RANGES, YEAR, ERROR_CODE
 from airgrid.functions.calendar import year_bounds
 from airgrid.operators.filters import any_measure_present, clip_measures
+from airgrid.operators.ordering import sequence_number, spread
 from airgrid.operators.sql_common import READINGS_CTE
 
 _I = "_i"
@@ -39,10 +41,10 @@ def neighbours(df: DataFrame, measures: Sequence[str] = MEASURES, key: str = "st
     generation.
     """
     forward = Window.partitionBy(key).orderBy(*_row_order(measures, order))
-    rows = df.withColumn(_I, F.row_number().over(forward))
-    for side, by in (("p", F.col(_I).asc()), ("n", F.col(_I).desc())):
-        upto = Window.partitionBy(key).orderBy(by).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
+    rows = spread(df, key).withColumn(_I, F.row_number().over(forward))
+    # The previous rows are found in the order of the row numbers, without another sort.
+    for side, window in (("p", forward), ("n", Window.partitionBy(key).orderBy(F.col(_I).desc()))):
+        upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = rows.select(
             "*",
             *[F.last(F.when(F.col(m).isNotNull(), F.col(_I)), ignorenulls=True).over(upto)
@@ -128,8 +130,6 @@ def retention_report(readings: DataFrame) -> DataFrame:
 
 def sort_readings(readings: DataFrame) -> DataFrame:
     """Position of each row when ordered by station and then time (see ``sequence``)."""
-    from airgrid.operators.ordering import sequence_number
-
     keyed = readings.select("station_id", "ts")
     return sequence_number(keyed, [F.col("station_id"), F.col("ts")], "seq").select(
         "seq", "station_id", "ts")

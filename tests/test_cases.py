@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
-from airgrid.operators import clean, density, distribution, ingest, pca, spectral, summary, temporal
+from airgrid.operators import clean, density, distribution, ingest, ordering, pca, spectral, summary, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
-from tests.builders import T0, readings, series
+from tests.builders import T0, hours, readings, series
 
 N = None
 
@@ -232,3 +232,13 @@ def test_equal_values_have_no_deviation(spark):
     found = summary.describe_measures(series(spark, [35.7] * 1000)).where("measure = 'pm25'").first()
     assert found["count"] == 1000 and found["mean"] == pytest.approx(35.7)
     assert found["std"] == pytest.approx(0, abs=1e-9)
+
+
+def test_tasks_that_fill_gaps_stay_small_in_a_large_table(spark, monkeypatch):
+    rows = [{"ts": t, "station_id": f"S{s}", "pm25": None if t.hour % 3 else s} for s in range(30) for t in hours(10)]
+    table = readings(spark, rows)
+    usual = clean.clean_readings(table).collect()
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    cleaned = clean.clean_readings(table)
+    assert cleaned.rdd.getNumPartitions() == 30
+    assert sorted(cleaned.collect()) == sorted(usual)
