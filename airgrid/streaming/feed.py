@@ -1,22 +1,19 @@
 """Streaming maintenance of the pushed feed's keyed tables.
 
-One streaming query reads the feed files in bounded batches and keeps, in
-Spark's state store, the latest row per (sensor, ts, measure): ``max`` of the
-ordering struct of ``airgrid.operators.feed.latest_struct``.  No watermark is
-set, because no row may be dropped for lateness; state grows with the number
-of keys and is partitioned by key across executors.
-
-Each micro-batch (update mode) carries the new latest row of every key it
-touched.  ``foreachBatch`` then
-
-1. upserts those rows into the keyed latest-values table,
-2. recomputes the hourly means and daily PM2.5 violations of only the
-   (location, measure, hour) and (location, day) groups the batch touched,
-   from the upserted table, and upserts them too.
-
-An upsert writes the batch's rows under ``<table>/deltas/batch=<id>``,
-replacing that folder if the batch is replayed after a failure; a reader
-keeps, per key, the row of the highest batch.  Every ``SNAPSHOT_EVERY``
+One streaming query reads the feed files in bounded batches.  It keeps no state
+but its tables: which row of a (sensor, ts, measure) was received last can be told
+from the stored rows, so no row is dropped for lateness and no key is held in memory.
+For each batch, ``foreachBatch``
+
+1. writes the batch's latest row of every key to the latest-values table, whose
+   reader takes the row received last over all batches,
+2. recomputes the hourly means and daily PM2.5 violations of the UTC days that the
+   batch touched, from all stored rows of these days, and writes them as a whole.
+   Readers take each day from the last batch that touched it, so a group that a
+   correction emptied or moved to another location is gone.
+
+A batch's rows lie under ``<table>/deltas/batch=<id>``, and that folder is replaced
+if the batch is replayed after a failure.  Every ``SNAPSHOT_EVERY``
 batches the current table is also written as ``<table>/snapshots/<id>``;
 readers then start from the newest snapshot and read only the later delta
 folders (partition pruning on the batch number), so read cost stays bounded
@@ -28,18 +25,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airgrid.functions.calendar import utc_date, utc_hour_start
 from airgrid.operators import feed as feedops
+from airgrid.operators.ordering import spread
 from airgrid.sources.tables import FEED_SCHEMA
 from airgrid.streaming.files import FILES_PER_BATCH, stream_parquet
 
 BATCH = "batch"
-HOURLY_KEY = ("location_id", "measure", "hour")
-DAILY_KEY = ("location_id", "date")
 
 
 @dataclass(frozen=True)
@@ -60,6 +56,10 @@ class FeedTables:
     def daily(self) -> str:
         return f"{self.root}/daily_violations"
 
+    @property
+    def days(self) -> str:
+        return f"{self.root}/touched_days"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -97,10 +97,8 @@ def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None)
     return max((i for i in ids if before is None or i < before), default=None)
 
 
-def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
-            before: int | None = None) -> DataFrame:
-    """The table as of its last batch, or the last one ``before`` a batch: per key, the newest row."""
-    columns = StructType.fromDDL(schema).names
+def stored(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of the newest snapshot and of all later batches, or those ``before`` a batch, with their ``batch``."""
     parts = []
     snap = _latest_snapshot(spark, table, before)
     if snap is not None:
@@ -114,22 +112,31 @@ def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
             deltas = deltas.filter(F.col(BATCH) < before)
         parts.append(deltas)
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{schema}, {BATCH} int")
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
+    return rows
+
+
+def current(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
+            before: int | None = None) -> DataFrame:
+    """The table as of its last batch, or the last one ``before`` a batch: per key, the newest row."""
     w = Window.partitionBy(*key).orderBy(F.col(BATCH).desc())
-    newest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    return newest.select(*columns)
+    newest = stored(spark, table, schema, before).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    return newest.select(*StructType.fromDDL(schema).names)
+
+
+def write_snapshot(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df``, the current table, as the snapshot of ``batch_id``, unless a replayed batch has it already."""
+    if _latest_snapshot(df.sparkSession, table) != batch_id:
+        df.write.mode("overwrite").parquet(f"{table}/snapshots/{batch_id}")
 
 
 def snapshot(spark: SparkSession, table: str, key: tuple[str, ...], schema: str,
              batch_id: int) -> None:
-    """Write the current table as the snapshot of ``batch_id``, unless a replayed batch has it already."""
-    if _latest_snapshot(spark, table) == batch_id:
-        return
-    current(spark, table, key, schema).write.mode("overwrite").parquet(
-        f"{table}/snapshots/{batch_id}")
+    """Write the newest row of each ``key`` as the snapshot of ``batch_id``."""
+    write_snapshot(current(spark, table, key, schema), table, batch_id)
 
 
 LATEST_SCHEMA = ("sensor_id bigint, ts timestamp, measure string, location_id bigint, "
@@ -139,53 +146,55 @@ DAILY_SCHEMA = ("location_id bigint, date date, rows bigint, violation_rate doub
                 "pm25_mean double")
 
 
+def _only_batch(spark: SparkSession, table: str) -> bool:
+    """Whether the table holds one batch, in which each key is unique."""
+    p, fs = _fs(spark, f"{table}/deltas")
+    return fs.exists(p) and len(fs.listStatus(p)) == 1
+
+
 def latest_view(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return current(spark, tables.latest, feedops.LATEST_KEY, LATEST_SCHEMA)
+    rows = stored(spark, tables.latest, LATEST_SCHEMA)
+    if not _only_batch(spark, tables.latest):
+        rows = feedops.received_last(spread(rows, "sensor_id", "ts"))
+    return rows.select(*StructType.fromDDL(LATEST_SCHEMA).names)
+
+
+def _newest_days(spark: SparkSession, tables: FeedTables, table: str, schema: str, date: Column) -> DataFrame:
+    """The rows of each day as the last batch that touched the day wrote them."""
+    last = stored(spark, tables.days, "date date").groupBy(F.col("date").alias("_date")).agg(F.max(BATCH).alias("_last"))
+    # A snapshot holds all days that no later batch touched.
+    snap = _latest_snapshot(spark, table)
+    rows = stored(spark, table, schema).join(F.broadcast(last), date == F.col("_date"))
+    return rows.filter(F.col(BATCH) == F.greatest("_last", F.lit(-1 if snap is None else snap))).select(
+        *StructType.fromDDL(schema).names)
 
 
 def hourly_view(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    out = current(spark, tables.hourly, HOURLY_KEY, HOURLY_SCHEMA)
-    return out.filter(F.col("n") > 0)
+    return _newest_days(spark, tables, tables.hourly, HOURLY_SCHEMA, utc_date("hour"))
 
 
 def daily_view(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    out = current(spark, tables.daily, DAILY_KEY, DAILY_SCHEMA)
-    return out.filter(F.col("rows") > 0)
+    return _newest_days(spark, tables, tables.daily, DAILY_SCHEMA, F.col("date"))
 
 
 def _process_batch(tables: FeedTables):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(*feedops.LATEST_KEY,
-                               F.col("_l.location_id").alias("location_id"),
-                               F.col("_l.value").alias("value"),
-                               F.col("_l.received_at").alias("received_at")).persist()
-        upsert(updates, tables.latest, batch_id)
-        latest = latest_view(spark, tables)
-
-        hours = updates.select("location_id", "measure",
-                               utc_hour_start("ts").alias("hour")).distinct()
-        touched = latest.withColumn("hour", utc_hour_start("ts")).join(
-            hours, list(HOURLY_KEY), "left_semi")
-        recomputed = feedops.hourly_means(touched)
-        # Groups left without any present value are written with n = 0 (a tombstone).
-        hourly = (hours.join(recomputed, list(HOURLY_KEY), "left")
-                  .select(*HOURLY_KEY, F.coalesce("n", F.lit(0)).alias("n"), "mean"))
-        upsert(hourly, tables.hourly, batch_id)
-
-        days = (updates.filter(F.col("measure") == "pm25")
-                .select("location_id", utc_date("ts").alias("date")).distinct())
-        touched_days = latest.withColumn("date", utc_date("ts")).join(
-            days, list(DAILY_KEY), "left_semi").drop("date")
-        daily = (days.join(feedops.daily_violations(touched_days), list(DAILY_KEY), "left")
-                 .select(*DAILY_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
-                         "violation_rate", "pm25_mean"))
-        upsert(daily, tables.daily, batch_id)
+        upsert(feedops.latest_values(batch), tables.latest, batch_id)
+        latest = stored(spark, tables.latest, LATEST_SCHEMA)
+        updates = spark.read.parquet(f"{tables.latest}/deltas/{BATCH}={batch_id}")
+        days = updates.select(utc_date("ts").alias("date")).distinct()
+        if not _only_batch(spark, tables.latest):
+            touched = latest.join(F.broadcast(days), utc_date("ts") == F.col("date"), "left_semi")
+            latest = feedops.received_last(spread(touched, "sensor_id", "ts"))
+        upsert(feedops.hourly_means(latest), tables.hourly, batch_id)
+        upsert(feedops.daily_violations(latest), tables.daily, batch_id)
+        # Written last: until then, readers keep to the former rows of these days.
+        upsert(days.coalesce(1), tables.days, batch_id)
         if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            snapshot(spark, tables.latest, feedops.LATEST_KEY, LATEST_SCHEMA, batch_id)
-            snapshot(spark, tables.hourly, HOURLY_KEY, HOURLY_SCHEMA, batch_id)
-            snapshot(spark, tables.daily, DAILY_KEY, DAILY_SCHEMA, batch_id)
-        updates.unpersist()
+            write_snapshot(latest_view(spark, tables), tables.latest, batch_id)
+            write_snapshot(hourly_view(spark, tables), tables.hourly, batch_id)
+            write_snapshot(daily_view(spark, tables), tables.daily, batch_id)
     return run
 
 
@@ -194,10 +203,7 @@ def run_feed_stream(spark: SparkSession, source: str, tables: FeedTables,
     """Start (or resume) the feed stream on ``source``; with ``available_now`` it
     processes what has arrived and stops.  Returns the streaming query."""
     stream = stream_parquet(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    state = (feedops.with_measure(stream).groupBy(*feedops.LATEST_KEY)
-             .agg(F.max(feedops.latest_struct()).alias("_l")))
-    writer = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", tables.checkpoint)
+    writer = (stream.writeStream.option("checkpointLocation", tables.checkpoint)
               .foreachBatch(_process_batch(tables)))
     if available_now:
         writer = writer.trigger(availableNow=True)

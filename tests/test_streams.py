@@ -5,10 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from airgrid.operators import feed as feedops
-from airgrid.sources.tables import read_readings, read_table
+from airgrid.sources.tables import FEED_SCHEMA, read_readings, read_table
 from airgrid.streaming import silence
 from airgrid.streaming.feed import FeedTables, daily_view, hourly_view, latest_view, run_feed_stream
 from airgrid.streaming.incremental import incremental_readings
+from tests.builders import T0, hours
 from tests.support import assert_frames_match
 
 
@@ -83,6 +84,23 @@ def test_feed_stream_snapshots_keep_the_same_tables(spark, root, tmp_path, monke
                         feedops.hourly_means(latest).toPandas())
 
 
+def test_late_corrections_leave_no_trace_in_hourly_and_daily_means(spark, tmp_path):
+    ts = T0.replace(hour=5)
+    batches = [[(1, 10, "pm25", ts, 40.0, hours(9)[6]), (2, 10, "pm25", hours(9)[2], 8.0, hours(9)[6])],
+               [(1, 11, "pm25", ts, 50.0, hours(9)[8])],  # the sensor has moved to another location
+               [(1, 10, "pm25", ts, 60.0, hours(9)[7]), (2, 10, "pm25", hours(9)[2], None, hours(9)[8])]]
+    landing, tables = str(tmp_path / "landing"), FeedTables(str(tmp_path / "tables"))
+    for rows in batches:
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = run_feed_stream(spark, landing, tables)
+        query.awaitTermination()
+        # Memory does not grow with the keys that the stream has seen.
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert [(r["location_id"], r["n"], r["mean"]) for r in hourly_view(spark, tables).collect()] == [(11, 1, 50.0)]
+    daily = {r["location_id"]: (r["rows"], r["pm25_mean"]) for r in daily_view(spark, tables).collect()}
+    assert daily == {10: (1, None), 11: (1, 50.0)}
+
+
 def test_silences_are_known_while_they_last_and_after_a_restart(spark, root, tmp_path):
     feed = read_table(spark, root, "sensor_feed")
     parts = _split(feed, str(tmp_path / "src"), 4, ["received_at"])
