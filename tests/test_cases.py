@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
-from airgrid.operators import clean, density, distribution, ingest, ordering, pca, spectral, summary, temporal
+from airgrid.operators import clean, density, distribution, feed, ingest, ordering, pca, spectral, summary, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
+from airgrid.sources.tables import FEED_SCHEMA, LOCATIONS_SCHEMA
 from tests.builders import T0, hours, readings, series
 
 N = None
@@ -242,3 +243,17 @@ def test_tasks_that_fill_gaps_stay_small_in_a_large_table(spark, monkeypatch):
     cleaned = clean.clean_readings(table)
     assert cleaned.rdd.getNumPartitions() == 30
     assert sorted(cleaned.collect()) == sorted(usual)
+
+
+def test_tasks_that_read_feed_and_archive_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ingest, "PAGES_PER_TASK", 2)
+    sent = spark.createDataFrame([(s, 1, "pm25", t, 1.0, t) for s in range(30) for t in hours(10)], FEED_SCHEMA)
+    body = '{"results": [{"value": 1}]}'
+    pages = spark.createDataFrame([(s, p, 200, T0, body) for s in range(30) for p in (1, 2)],
+                                  "sensor_id long, page int, status int, fetched_at timestamp, body string")
+    sensors = [(s, "pm25", None) for s in range(30)]
+    places = spark.createDataFrame([(1, "Here", 0.0, 0.0, sensors, T0)], LOCATIONS_SCHEMA)
+    latest, archived = feed.latest_values(sent), ingest.long_measurements(places, pages)
+    assert latest.rdd.getNumPartitions() == ordering.spread(pages, "sensor_id", rows=2).rdd.getNumPartitions() == 30
+    assert latest.count() == 300 and archived.count() == 60
