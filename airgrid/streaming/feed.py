@@ -33,7 +33,7 @@ from airgrid.functions.calendar import utc_date, utc_hour_start
 from airgrid.operators import feed as feedops
 from airgrid.operators.ordering import spread
 from airgrid.sources.tables import FEED_SCHEMA
-from airgrid.streaming.files import FILES_PER_BATCH, stream_parquet
+from airgrid.streaming.files import BYTES_PER_BATCH, stream_parquet
 
 BATCH = "batch"
 
@@ -199,10 +199,14 @@ def _process_batch(tables: FeedTables):
 
 
 def run_feed_stream(spark: SparkSession, source: str, tables: FeedTables,
-                    max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the feed stream on ``source``; with ``available_now`` it
-    processes what has arrived and stops.  Returns the streaming query."""
-    stream = stream_parquet(spark, source, FEED_SCHEMA, max_files_per_trigger)
+    processes what has arrived and stops.  Returns the streaming query.
+
+    Every batch reads the stored rows of the days it touches, so many small files
+    are taken at once, up to ``BYTES_PER_BATCH`` unless their number is given.
+    """
+    stream = stream_parquet(spark, source, FEED_SCHEMA, max_files_per_trigger, BYTES_PER_BATCH)
     writer = (stream.writeStream.option("checkpointLocation", tables.checkpoint)
               .foreachBatch(_process_batch(tables)))
     if available_now:

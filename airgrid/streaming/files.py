@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 #: Enough files that a batch keeps many cores busy, few enough to bound it.
 FILES_PER_BATCH = 256
 
+#: The bound of a batch whose cost depends on how much is stored, not on how many files arrived.
+BYTES_PER_BATCH = 8 << 30
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -18,15 +21,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files at ``path`` (a folder, or a single file).
 
     A single file is read as its folder filtered to that file name, because
-    file streams list folders.  ``max_files_per_trigger`` bounds each batch.
+    file streams list folders.  ``max_files_per_trigger`` bounds each batch, or
+    else ``max_bytes_per_trigger``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

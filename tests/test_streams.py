@@ -84,6 +84,15 @@ def test_feed_stream_snapshots_keep_the_same_tables(spark, root, tmp_path, monke
                         feedops.hourly_means(latest).toPandas())
 
 
+def test_many_small_feed_files_make_one_batch(spark, tmp_path):
+    landing, tables = str(tmp_path / "landing"), FeedTables(str(tmp_path / "tables"))
+    rows = [(s, 1, "pm25", T0, float(s), T0) for s in range(300)]
+    spark.createDataFrame(rows, FEED_SCHEMA).repartitionById(300, F.col("sensor_id").cast("int")).write.parquet(landing)
+    run_feed_stream(spark, landing, tables).awaitTermination()
+    assert [d for d in os.listdir(f"{tables.latest}/deltas") if d.startswith("batch=")] == ["batch=0"]
+    assert latest_view(spark, tables).count() == 300
+
+
 def test_late_corrections_leave_no_trace_in_hourly_and_daily_means(spark, tmp_path):
     ts = T0.replace(hour=5)
     batches = [[(1, 10, "pm25", ts, 40.0, hours(9)[6]), (2, 10, "pm25", hours(9)[2], 8.0, hours(9)[6])],
