@@ -71,7 +71,8 @@ def readings_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_readings(spark: SparkSession, root: str) -> DataFrame:
     """Overwrite the stored readings copy (month partitions, zstd) and read it back."""
     path = table_store(spark, root, "readings")
-    storage.write_readings(read_readings(spark, root), path)
+    readings = read_readings(spark, root)
+    storage.write_readings(readings, path, counted=readings)
     return storage.read_stored_readings(spark, path)
 
 

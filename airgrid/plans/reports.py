@@ -267,7 +267,7 @@ def load_or_build(spark: SparkSession, root: str, force: bool = False,
         else:
             built = read_readings(spark, root)
         storage.write_stations(read_table(spark, root, "stations"), table_store(spark, root, "stations"))
-        storage.write_readings(built, path)
+        storage.write_readings(built, path, counted=None if use_feed else built)
     stored = storage.read_stored_readings(spark, path)
     return clean.clean_readings(stored)
 

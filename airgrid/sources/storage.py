@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airgrid.sources.tables import (
@@ -14,14 +15,33 @@ from airgrid.sources.tables import (
 )
 
 
-def write_readings(df: DataFrame, path: str, compression: str = "zstd") -> None:
+#: Rows of a month that one task sorts and writes, so that its memory does not grow with the table.
+ROWS_PER_FILE = 500_000
+
+
+def by_month(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt by month, large months to several tasks.
+
+    ``counted`` is a stored table with at least as many rows in each month.  It tells among how
+    many tasks the stations of a month are dealt; without it, Spark splits months by their size
+    in bytes.
+    """
+    if counted is None:
+        return df.hint("rebalance", "month")
+    largest = counted.groupBy("month").count().agg(F.max("count")).first()[0] or 0
+    parts = max(1, -(-largest // ROWS_PER_FILE))
+    part = F.pmod(F.hash("station_id"), F.lit(parts))
+    return df.repartitionById(12 * parts, F.col("month") * parts + part)
+
+
+def write_readings(df: DataFrame, path: str, compression: str = "zstd",
+                   counted: DataFrame | None = None) -> None:
     """Overwrite ``path`` with readings as compressed Parquet partitioned by month.
 
-    Rows are rebalanced by month, so that Spark sizes the files and splits
-    large months, and sorted within each task, so that files carry tight
-    station and time statistics for later pruning.
+    Rows are dealt by month (see ``by_month``) and sorted within each task, so
+    that files carry tight station and time statistics for later pruning.
     """
-    (select_readings(df).hint("rebalance", "month").sortWithinPartitions("month", "station_id", "ts")
+    (by_month(select_readings(df), counted).sortWithinPartitions("month", "station_id", "ts")
      .write.mode("overwrite").option("compression", compression)
      .partitionBy("month").parquet(path))
 

@@ -11,6 +11,7 @@ from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
 from airgrid.operators import clean, density, distribution, feed, ingest, ordering, pca, spectral, summary, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
+from airgrid.sources import storage
 from airgrid.sources.tables import FEED_SCHEMA, LOCATIONS_SCHEMA
 from tests.builders import T0, hours, readings, series
 
@@ -58,8 +59,7 @@ def test_station_without_values_is_dropped(spark):
 
 
 def test_cleaning_is_idempotent(spark, tmp_path):
-    from airgrid.plans.cleaning import clean_and_store
-    df = series(spark, [N, 3.0, N, N, 700.0, N, -999.0, N])
+        df = series(spark, [N, 3.0, N, N, 700.0, N, -999.0, N])
     once = clean_and_store(spark, df, str(tmp_path / "once"))
     twice = clean_and_store(spark, once, str(tmp_path / "twice"))
     assert once.orderBy("ts").collect() == twice.orderBy("ts").collect()
@@ -245,6 +245,17 @@ def test_tasks_that_fill_gaps_stay_small_in_a_large_table(spark, monkeypatch):
     assert sorted(cleaned.collect()) == sorted(usual)
 
 
+def test_tasks_that_store_a_large_month_stay_small(spark, monkeypatch, tmp_path):
+    rows = [{"ts": t, "station_id": f"S{s}", "pm25": float(s)} for s in range(30) for t in hours(10)]
+    table = readings(spark, rows)
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 30)
+    storage.write_readings(table, str(tmp_path / "readings"), counted=table)
+    stored = storage.read_stored_readings(spark, str(tmp_path / "readings"))
+    most = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert most <= 100  # of 300, whole stations of 10 rows each
+    assert sorted(stored.collect()) == sorted(table.collect())
+
+
 def test_tasks_that_read_feed_and_archive_stay_small(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(ingest, "PAGES_PER_TASK", 2)
