@@ -27,7 +27,7 @@ def fill_remaining(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_and_store(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
     """Clean ``readings``, overwrite the table at ``path`` and its row counts, read back."""
-    storage.write_readings(clean.clean_readings(readings), path)
+    storage.write_readings(clean.clean_readings(readings), path, counted=readings)
     storage.write_table(clean.retention_report(readings), f"{path}_counts")
     return storage.read_stored_readings(spark, path)
 

@@ -11,6 +11,7 @@ from airgrid.functions.bands import bin_of
 from airgrid.functions.values import parse_number_text
 from airgrid.operators import clean, density, distribution, feed, ingest, ordering, pca, spectral, summary, temporal
 from airgrid.operators.peaks import keep_separated, run_peaks
+from airgrid.plans.cleaning import clean_and_store
 from airgrid.sources import storage
 from airgrid.sources.tables import FEED_SCHEMA, LOCATIONS_SCHEMA
 from tests.builders import T0, hours, readings, series
@@ -256,6 +257,14 @@ def test_tasks_that_store_a_large_month_stay_small(spark, monkeypatch, tmp_path)
     assert sorted(stored.collect()) == sorted(table.collect())
 
 
+def test_tasks_that_store_a_large_cleaned_month_stay_small(spark, monkeypatch, tmp_path):
+    table = readings(spark, [{"ts": t, "station_id": f"S{s}", "pm25": float(s)} for s in range(30) for t in hours(10)])
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 30)
+    stored = clean_and_store(spark, table, str(tmp_path / "readings"))
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 100
+    assert sorted(stored.collect()) == sorted(table.collect())
+
+
 def test_tasks_that_read_feed_and_archive_stay_small(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(ingest, "PAGES_PER_TASK", 2)
